@@ -430,3 +430,16 @@ WITH p AS (SELECT seq, string_split(regexp_replace(sensor_id, '_+$', ''), '_') A
 SELECT seq, CAST(generate_subscripts(parts, 1) AS INTEGER) AS pos, unnest(parts) AS fragment
 FROM p
 """
+
+
+# ------------------------------------------------------------------ generator
+
+
+def generate_readings(
+    spark: SparkSession, base_dir: str, ticks: int = 1000, seed: int = 0,
+    start_ms: int = 1_769_904_000_000,
+) -> DataFrame:
+    """A repeatable synthetic replay: every sensor of ``readings``, ``ticks`` steps of 100 ms."""
+    from tidemark.sources.generate import generate_readings as gen
+
+    return gen(readings(spark, base_dir), ticks=ticks, seed=seed, start_ms=start_ms)
