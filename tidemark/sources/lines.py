@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TS_PATTERN = r"^-?[0-9]+$"
-TEMPERATURE_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?|NaN)$"
+TS_PATTERN = r"^-?[0-9]+\z"
+TEMPERATURE_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?|NaN)\z"
 
 
 def _trim_blank(c: Column) -> Column:
