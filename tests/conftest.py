@@ -7,6 +7,10 @@ from tidemark.session import build_session
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+_HERE = os.path.dirname(os.path.abspath(__file__))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_HERE, os.path.dirname(_HERE)] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+)
 
 
 def data_root() -> str:

@@ -41,7 +41,7 @@ def map_udf(
     def apply(*series: pd.Series) -> pd.Series:
         if vectorized:
             return f(*series)
-        return pd.Series([f(*vals) for vals in zip(*series)], dtype=object)
+        return pd.Series([f(*_nulls(vals)) for vals in zip(*series)], dtype=object)
 
     udf = F.pandas_udf(apply, return_type)
     return df.withColumn(out, udf(*[F.col(c) for c in columns]))
@@ -58,7 +58,7 @@ def filter_udf(df: DataFrame, fn: Any, columns: Sequence[str], vectorized: bool
     def apply(*series: pd.Series) -> pd.Series:
         if vectorized:
             return f(*series).fillna(False).astype(bool)
-        return pd.Series([bool(f(*vals)) for vals in zip(*series)], dtype=bool)
+        return pd.Series([bool(f(*_nulls(vals))) for vals in zip(*series)], dtype=bool)
 
     udf = F.pandas_udf(apply, "boolean")
     return df.where(udf(*[F.col(c) for c in columns]))
@@ -86,6 +86,12 @@ def flat_map_udf(
     return df.select(*cols).mapInPandas(run, schema)
 
 
+def _nulls(vals: tuple) -> list:
+    """Arrow nulls arrive in pandas as NaN or None (a float NaN looks the same);
+    a row-wise function sees None for both."""
+    return [None if _isna(v) else v for v in vals]
+
+
 def _plain(rec: dict) -> dict:
     return {k: (None if _isna(v) else v) for k, v in rec.items()}
 
