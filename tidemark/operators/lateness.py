@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -182,24 +183,47 @@ def late_rows(
 
 
 def _periodic_scan(period_ms: int, key: str, order: str, time_ms: str, watermark: str):
+    """The per-key timer chain over rows sorted by (key, order).
+
+    Within a key the watermark never falls, so the row that fires a
+    deadline D is found by binary search; the Python loop runs once per
+    firing, not once per row. State carried across Arrow batches: the
+    current key, its count so far and its pending deadline.
+    """
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur, count, deadline = None, 0, None
-        out_k, out_t, out_n = [], [], []
+        out_k: list = []
+        out_t: list = []
+        out_n: list = []
         for pdf in batches:
-            keys = pdf[key].tolist()
-            times = pdf[time_ms].tolist()
-            wms = pdf[watermark].tolist()
-            for k, t, wm in zip(keys, times, wms):
+            if pdf.empty:
+                continue
+            keys = pdf[key].to_numpy()
+            times = pdf[time_ms].to_numpy(dtype="int64")
+            wms = pdf[watermark].to_numpy(dtype="float64", na_value=-np.inf)
+            change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            starts = np.concatenate([[0], change])
+            ends = np.concatenate([change, [len(keys)]])
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                k = keys[a]
                 if k != cur:
                     if cur is not None and deadline is not None:
                         out_k.append(cur), out_t.append(deadline), out_n.append(count)
                     cur, count, deadline = k, 0, None
-                if deadline is not None and wm is not None and not pd.isna(wm) and wm >= deadline:
-                    out_k.append(k), out_t.append(deadline), out_n.append(count)
-                    deadline = None
-                count += 1
+                seg_w, seg_t = wms[a:b], times[a:b]
+                i = 0
                 if deadline is None:
-                    deadline = int(t) + period_ms
+                    deadline = int(seg_t[0]) + period_ms
+                    i = 1
+                while True:
+                    j = i + int(np.searchsorted(seg_w[i:], deadline, side="left"))
+                    if j >= len(seg_w):
+                        break
+                    out_k.append(k), out_t.append(deadline), out_n.append(count + j)
+                    deadline = int(seg_t[j]) + period_ms
+                    i = j + 1
+                count += b - a
             if len(out_k) >= 10_000:
                 yield pd.DataFrame({key: out_k, "timer_ms": out_t, "readings": out_n})
                 out_k, out_t, out_n = [], [], []

@@ -63,20 +63,30 @@ class BlockPlan:
         return F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
 
-def plan_blocks(df: DataFrame, order: str, rows_per_block: int) -> BlockPlan:
+# A whole-table scan is split into at least this many blocks per core once
+# it has more than MIN_ROWS_TO_SPLIT rows, so it never runs as one task.
+BLOCKS_PER_CORE = 2
+MIN_ROWS_TO_SPLIT = 50_000
+
+
+def plan_blocks(df: DataFrame, order: str, rows_per_block: int, min_blocks: int = 1) -> BlockPlan:
     """Choose a block width in units of ``order`` from its range and count.
 
     One small aggregate job; ``order`` values are assumed spread over their
-    range without long dense runs (arrival ids are).
+    range without long dense runs (arrival ids are). The plan has at least
+    ``min_blocks`` blocks when there are enough rows.
     """
     row = df.agg(
         F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")
     ).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
-    if not n or n <= rows_per_block:
+    wanted = math.ceil(n / rows_per_block) if n else 1
+    if n and n > MIN_ROWS_TO_SPLIT:
+        wanted = max(wanted, min_blocks)
+    if wanted <= 1:
         return BlockPlan(low=lo or 0, width=max(1, (hi or 0) - (lo or 0) + 1), blocks=1)
     span = hi - lo + 1
-    width = max(1, math.ceil(span * rows_per_block / n))
+    width = max(1, math.ceil(span / wanted))
     return BlockPlan(low=lo, width=width, blocks=math.ceil(span / width))
 
 
@@ -148,7 +158,8 @@ def keyed_prefix(
     must be unique within a key (across the table when ``key`` is empty).
     """
     if plan is None:
-        plan = plan_blocks(df, order, rows_per_block)
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        plan = plan_blocks(df, order, rows_per_block, 1 if key else cores * BLOCKS_PER_CORE)
     if plan.single:
         w = Window.partitionBy(*key).orderBy(order) if key else Window.orderBy(order)
         out = df

@@ -157,9 +157,10 @@ def aggregate_udf(
     """Per-key user aggregate in two phases, like a built-in partial aggregate.
 
     Each task folds its rows into one accumulator per key (``mapInPandas``);
-    only accumulators cross the shuffle, and each key's partials (at most one
-    per input task) are merged and finished with ``applyInPandas``. A hot key
-    therefore costs one small row per task, never a large group.
+    only accumulators cross the shuffle, hash-partitioned by key, and each
+    task merges and finishes the partials of its keys (at most one per input
+    task and key). A hot key therefore costs one small row per task, never a
+    large group.
     ``acc_schema`` names the accumulator fields; ``result_schema`` the
     fields ``result`` returns (as a tuple).
     """
@@ -176,14 +177,17 @@ def aggregate_udf(
         rows = [(k, *acc) for k, acc in accs.items()]
         yield pd.DataFrame.from_records(rows, columns=[key, *acc_names])
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for rec in pdf[acc_names].itertuples(index=False, name=None):
-            acc = agg.merge(acc, tuple(rec))
-        return pd.DataFrame.from_records([(pdf[key].iloc[0], *agg.result(acc))], columns=[key, *res_names])
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for pdf in batches:
+            for rec in pdf[[key, *acc_names]].itertuples(index=False, name=None):
+                k, acc = rec[0], tuple(rec[1:])
+                merged[k] = agg.merge(merged[k], acc) if k in merged else agg.merge(agg.create(), acc)
+        rows = [(k, *agg.result(acc)) for k, acc in merged.items()]
+        yield pd.DataFrame.from_records(rows, columns=[key, *res_names])
 
     partials = df.select(key, value).mapInPandas(partial, f"{key} {kdt}, {acc_schema}")
-    return partials.groupBy(key).applyInPandas(final, f"{key} {kdt}, {result_schema}")
+    return partials.repartition(key).mapInPandas(final, f"{key} {kdt}, {result_schema}")
 
 
 class KeyedProcessor(Protocol):
