@@ -41,13 +41,13 @@ def _sums(df):
     )
 
 
-def test_tumbling_window_transcript(spark):
+def test_tumbling_window_recorded(spark):
     df = readings(spark, [(t, 1.0) for t in W1_INPUT])
     got = _sums(W.tumbling_window(df, "sensor_id", "ts_ms", sums(), "5 seconds"))
     assert got == [(0, 4999, 5.0), (5000, 7000, 3.0), (10000, 13000, 4.0), (15000, 15000, 1.0)]
 
 
-def test_sliding_window_transcript(spark):
+def test_sliding_window_recorded(spark):
     df = readings(spark, [(t, 1.0) for t in W1_INPUT])
     got = _sums(W.sliding_window(df, "sensor_id", "ts_ms", sums(), "10 seconds", "5 seconds"))
     assert got == [
@@ -63,7 +63,7 @@ def session_measures():
 
 
 @pytest.mark.parametrize("rows_per_block", [10_000, 2])
-def test_session_window_transcript(spark, rows_per_block):
+def test_session_window_recorded(spark, rows_per_block):
     df = readings(spark, [(t, 1.0) for t in [1000, 2000, 3000, 13001, 15000, 16000, 26001]])
     out = W.session_window(df, "sensor_id", "ts_ms", "seq", session_measures(), "10 seconds",
                            rows_per_block=rows_per_block)
@@ -82,7 +82,7 @@ def test_session_rows_exactly_one_gap_apart_merge(spark, rows_per_block):
     assert got == [(1000, 21000, 2), (21001, 31001, 1)]
 
 
-def test_count_window_transcript(spark):
+def test_count_window_recorded(spark):
     ts = [1000, 2000, 3000, 4000, 8000, 18000, 28000, 38000, 39000, 49000]
     df = readings(spark, [(t, 1.0) for t in ts])
     out = W.count_window(df, "sensor_id", "seq", {"s": F.sum("temperature"), "last": F.max_by("ts_ms", "seq")}, 5)
@@ -94,7 +94,7 @@ def test_count_window_short_tail_emits_nothing(spark):
     assert W.count_window(df, "sensor_id", "seq", {"s": F.sum("temperature")}, 5).count() == 0
 
 
-def test_sliding_count_window_transcript(spark):
+def test_sliding_count_window_recorded(spark):
     rows = [(t * 1000, 1.0) for t in range(1, 9)] + [(9000, 2.0)]
     df = readings(spark, rows)
     out = W.sliding_count_window(df, "sensor_id", "seq", {"s": F.sum("temperature"),
@@ -102,7 +102,7 @@ def test_sliding_count_window_transcript(spark):
     assert sorted((r["fire_no"], r["s"], r["n"]) for r in out.collect()) == [(3, 3.0, 3), (6, 5.0, 5), (9, 6.0, 5)]
 
 
-def test_window_event_count_transcript(spark):
+def test_window_event_count_recorded(spark):
     df = readings(spark, [("a", 2000, 1), ("a", 5000, 1), ("b", 15000, 1), ("b", 25000, 1)])
     out = W.tumbling_window(df, "sensor_id", "ts_ms", {"n": F.count(F.lit(1))}, "10 seconds")
     got = sorted((r["sensor_id"], int(r["window_start"].timestamp() * 1000), r["n"]) for r in out.collect())
@@ -117,7 +117,7 @@ def test_window_floor_before_epoch(spark):
 
 
 @pytest.mark.parametrize("rows_per_block", [10_000, 2])
-def test_watermark_transcript(spark, rows_per_block):
+def test_watermark_recorded(spark, rows_per_block):
     df = readings(spark, [(t, 1.0) for t in [2000, 3000, 4000, 2000, 5000]])
     out = L.lateness_audit(df, "seq", "ts_ms", 0, rows_per_block=rows_per_block).orderBy("seq")
     assert [r["watermark_ms"] for r in out.collect()] == [None, 1999, 2999, 3999, 3999]
@@ -125,7 +125,7 @@ def test_watermark_transcript(spark, rows_per_block):
 
 
 @pytest.mark.parametrize("rows_per_block", [10_000, 2])
-def test_source_lag_transcript(spark, rows_per_block):
+def test_source_lag_recorded(spark, rows_per_block):
     ts = [2000, 1000, 5000, 6000, 16000, 26000, 36000]
     rows = [(i + 1, "s", t, 1.0, "A" if i % 2 == 0 else "B") for i, t in enumerate(ts)]
     df = spark.createDataFrame(rows, READING + ", channel string")
@@ -144,7 +144,7 @@ LATE_TS = [2000, 7000, 8000, 9000, 10000, 12000, 13000, 6000, 7500, 12000, 13000
 
 
 @pytest.mark.parametrize("rows_per_block", [10_000, 3])
-def test_allowed_lateness_transcript(spark, rows_per_block):
+def test_allowed_lateness_recorded(spark, rows_per_block):
     wm = _late_input(spark, LATE_TS, rows_per_block)
     fired = L.window_with_lateness(wm, ["sensor_id"], "seq", "ts_ms", "watermark_ms", "temperature")
     rows = {(r["window_start_ms"], r["trigger"]): (r["last_time"], r["value_sum"]) for r in fired.collect()}
@@ -157,7 +157,7 @@ def test_allowed_lateness_transcript(spark, rows_per_block):
     assert [(r["ts_ms"], r["temperature"]) for r in side.collect()] == [(1000, 1.0)]
 
 
-def test_running_max_transcript(spark):
+def test_running_max_recorded(spark):
     t = 1655676604643
     df = readings(spark, [("a", t, 89.4), ("b", t, 70.7), ("c", t, 55.6), ("a", t + 1, 32.2), ("b", t + 1, 100.1)])
     out = R.running_max(df, "sensor_id", "seq", "temperature", keep_first=["ts_ms"]).orderBy("seq")
@@ -165,7 +165,7 @@ def test_running_max_transcript(spark):
         ("a", t, 89.4), ("b", t, 70.7), ("c", t, 55.6), ("a", t, 89.4), ("b", t, 100.1)]
 
 
-def test_running_max_by_transcript(spark):
+def test_running_max_by_recorded(spark):
     t = 1655676604643
     df = readings(spark, [("a", t + 1, 32.2), ("b", t, 70.7), ("c", t, 55.6), ("a", t, 89.4), ("b", t + 1, 100.1)])
     out = R.running_max_by(df, "sensor_id", "seq", "temperature", ["ts_ms", "temperature"]).orderBy("seq")
@@ -174,7 +174,7 @@ def test_running_max_by_transcript(spark):
 
 
 @pytest.mark.parametrize("rows_per_block", [10_000, 2])
-def test_running_peak_transcript(spark, rows_per_block):
+def test_running_peak_recorded(spark, rows_per_block):
     df = readings(spark, [(2000, 1), (3000, 2), (4000, 5), (4000, 3), (5000, 2)])
     out = R.running_peak(df, "sensor_id", "seq", "temperature", ["ts_ms", "temperature"],
                          rows_per_block=rows_per_block).orderBy("seq")
@@ -270,7 +270,7 @@ ACTIONS = "action_id long, user_id string, action string"
 RULES = "rule_id long, action1 string, action2 string, valid_from long"
 
 
-def test_match_pattern_transcript(spark):
+def test_match_pattern_recorded(spark):
     acts = spark.createDataFrame([(1, "a", "login"), (2, "a", "pay"), (3, "b", "login"), (4, "b", "buy")], ACTIONS)
     rules = spark.createDataFrame([(1, "login", "pay", 0)], RULES)
     out = match_pattern(acts, rules).collect()
@@ -307,7 +307,7 @@ def test_split_explode_keeps_inner_empties(spark):
                    ("sensor_80", 1, "sensor"), ("sensor_80", 2, "80")]
 
 
-def test_periodic_count_transcript(spark):
+def test_periodic_count_recorded(spark):
     rows = [("a", 2000), ("a", 8000), ("a", 12000), ("a", 13000), ("a", 14000),
             ("b", 4000), ("b", 14000), ("b", 15000), ("a", 15000), ("a", 25000)]
     df = spark.createDataFrame([(i + 1, k, t) for i, (k, t) in enumerate(rows)], "seq long, sensor_id string, ts_ms long")
