@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import to_ms
 from tidemark.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, keyed_prefix
-from tidemark.operators.windows import window_starts
+from tidemark.operators.windows import explode_windows
 
 # Distinct sources above this count are not pivoted into columns.
 MAX_SOURCES = 1024
@@ -99,7 +99,7 @@ def expand_late_windows(
     """
     wm = F.col(watermark)
     return (
-        df.withColumn("__ws", F.explode(window_starts(F.col(time_ms), size_ms, slide_ms)))
+        explode_windows(df, time_ms, size_ms, slide_ms)
         .withColumn("__end", F.col("__ws") + F.lit(size_ms))
         .where(wm.isNull() | (F.col("__end") - 1 + lateness_ms > wm))
         .withColumn("__on_time", wm.isNull() | (wm < F.col("__end") - 1))

@@ -62,7 +62,7 @@ def word_tokens(c: str | Column) -> Column:
     are dropped.
     """
     pieces = F.split(F.lower(col_of(c)), "[^a-z0-9_]+", -1)
-    return F.filter(pieces, lambda x: x != "")
+    return F.array_remove(pieces, "")
 
 
 def tokenize(df: DataFrame, column: str, out: str = "token") -> DataFrame:

@@ -50,12 +50,27 @@ def _aliased(aggs: dict[str, Column]) -> list[Column]:
     return [c.alias(name) for name, c in aggs.items()]
 
 
-def window_starts(time_ms: Column, size_ms: int, slide_ms: int) -> Column:
-    """Array of the starts of every sliding window that holds ``time_ms``."""
+def candidate_starts(time_ms: Column, size_ms: int, slide_ms: int) -> Column:
+    """Array of the ``ceil(size/slide)`` window starts that may hold ``time_ms``;
+    keep those with ``time_ms < start + size``."""
     last = floor_to(time_ms, slide_ms)
     n = math.ceil(size_ms / slide_ms)
-    cands = [last - F.lit(k * slide_ms) for k in range(n)]
-    return F.filter(F.array(*cands), lambda s: time_ms < s + F.lit(size_ms))
+    return F.array(*[last - F.lit(k * slide_ms) for k in range(n)])
+
+
+def window_starts(time_ms: Column, size_ms: int, slide_ms: int) -> Column:
+    """Array of the starts of every sliding window that holds ``time_ms``."""
+    return F.filter(candidate_starts(time_ms, size_ms, slide_ms), lambda s: time_ms < s + F.lit(size_ms))
+
+
+def explode_windows(df: DataFrame, time_ms: str, size_ms: int, slide_ms: int, out: str = "__ws") -> DataFrame:
+    """One row per (row, sliding window holding it), with the start in ``out``.
+
+    A plain explode followed by a filter stays inside generated code.
+    """
+    return df.withColumn(out, F.explode(candidate_starts(F.col(time_ms), size_ms, slide_ms))).where(
+        F.col(time_ms) < F.col(out) + F.lit(size_ms)
+    )
 
 
 def sliding_window(
@@ -65,7 +80,7 @@ def sliding_window(
     """Aggregate per key over windows of ``size`` starting every ``slide``."""
     size_ms, slide_ms = to_ms(size), to_ms(slide)
     return (
-        df.withColumn("__ws", F.explode(window_starts(F.col(time_ms), size_ms, slide_ms)))
+        explode_windows(df, time_ms, size_ms, slide_ms)
         .groupBy(*_keys(key), "__ws")
         .agg(*_aliased(aggs))
         .select(*_keys(key), *_bounds(F.col("__ws"), size_ms), *aggs)
