@@ -86,28 +86,42 @@ def test_running_concat_resumes_after_restart(spark, tmp_path):
     assert got == sorted(tuple(r) for r in table.select("row_id", "id", "history").collect())
 
 
-def test_periodic_count_one_row_per_batch(spark, tmp_path):
+@pytest.mark.parametrize("per_file", [1, 4, 100])
+def test_periodic_count_any_batch_split(spark, tmp_path, per_file):
     keys = [("a", 2000), ("a", 8000), ("a", 12000), ("a", 13000), ("a", 14000),
-            ("b", 4000), ("b", 14000), ("b", 15000), ("a", 15000), ("a", 25000),
-            ("end", 10**12)]
+            ("b", 4000), ("b", 14000), ("b", 15000), ("a", 15000), ("a", 25000)]
+    rnd = random.Random(per_file)
+    t = 30_000
+    for _ in range(60):
+        t += rnd.randint(0, 4000)
+        keys.append((rnd.choice(["a", "b", "c"]), t - (rnd.randint(5000, 30_000) if rnd.random() < 0.2 else 0)))
+    keys.append(("end", 10**12))
     rows = [(i + 1, k, t, 1.0, "gw", None) for i, (k, t) in enumerate(keys)]
-    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), 1)
-    out = str(tmp_path / "out")
-    await_done(J.periodic_count_stream(spark, src, out, str(tmp_path / "ck"), files_per_trigger=1), 300)
+    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), per_file)
+    stamped, out, ck = str(tmp_path / "stamped"), str(tmp_path / "out"), str(tmp_path / "ck")
+    await_done(J.stamped_readings_stage(spark, src, stamped, str(tmp_path / "ck0"), files_per_trigger=3), 300)
+    await_done(J.periodic_count_stream(spark, stamped, out, ck), 300)
+    await_done(J.periodic_count_stream(spark, stamped, out, ck), 300)
     got = sorted(tuple(r) for r in read_batches(spark, out).where("sensor_id != 'end'").collect())
-    assert ("a", 12000, 4) in got and ("b", 14000, 3) in got
-    assert set(got) <= {("a", 12000, 4), ("b", 14000, 3), ("a", 24000, 7)}
+    df = spark.createDataFrame(rows, SCHEMAS["readings"]).where("sensor_id != 'end'")
+    wm = L.with_watermark(df.select("seq", "sensor_id", "ts_ms"), "seq", "ts_ms", 0)
+    want = sorted(tuple(r) for r in L.periodic_count(wm, "sensor_id", "seq", "ts_ms", "watermark_ms").collect())
+    assert ("a", 12000, 4) in want and ("b", 14000, 3) in want
+    assert got == want
 
 
-def test_window_sums_drop_late_one_row_per_batch(spark, tmp_path):
-    ts = [1000, 2000, 3000, 4000, 4999, 5000, 6000, 7000, 2500, 10**12]
+def test_window_sums_drop_late_exact(spark, tmp_path):
+    ts = [1000, 2000, 3000, 4000, 4999, 5000, 6000, 7000, 2500, 9999, 4000, 12000, 10**12]
     rows = [(i + 1, "s" if t < 10**12 else "end", t, 1.0, "gw", None) for i, t in enumerate(ts)]
-    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), 1)
-    out = str(tmp_path / "out")
-    await_done(J.window_sums_drop_late_stream(spark, src, out, str(tmp_path / "ck"), files_per_trigger=1), 300)
+    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), 4)
+    stamped, out, ck = str(tmp_path / "stamped"), str(tmp_path / "out"), str(tmp_path / "ck")
+    await_done(J.stamped_readings_stage(spark, src, stamped, str(tmp_path / "ck0"), valid_only=True,
+                                        drop_closed_window="5 seconds", files_per_trigger=1), 300)
+    await_done(J.window_sums_drop_late_stream(spark, stamped, out, ck), 300)
+    await_done(J.window_sums_drop_late_stream(spark, stamped, out, ck), 300)
     got = sorted((int(r["window_start"].timestamp() * 1000), r["readings"], r["last_ts_ms"])
                  for r in spark.read.parquet(out).where("sensor_id = 's'").collect())
-    assert got[0] == (0, 5, 4999)
+    assert got == [(0, 5, 4999), (5000, 4, 9999), (10000, 1, 12000)]
 
 
 def test_action_patterns_stream(spark, tmp_path):

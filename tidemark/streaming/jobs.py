@@ -23,6 +23,7 @@ from tidemark.sources.jdbc import upsert_jdbc
 from tidemark.sources.lines import parse_readings
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming import processors as P
+from tidemark.streaming.watermarks import stamp_watermarks
 from tidemark.streaming.io import (
     batch_writer,
     read_parquet_stream,
@@ -77,17 +78,52 @@ def periodic_count_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str,
     period: str = "10 seconds", files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per-sensor periodic counts fired by event-time timers; late rows count."""
+    """Per-sensor periodic counts fired by event-time timers; late rows count.
+
+    ``source`` holds readings with their per-row ``watermark_ms`` (see
+    ``stamped_readings_stage``); each row checks its sensor's deadline
+    against its own watermark, so the result does not depend on the batch
+    split. Timers close deadlines of sensors that get no further rows.
+    """
     rows = _with_event_watermark(
-        _readings_stream(spark, source, files_per_trigger).select("seq", "sensor_id", "ts_ms"), "ts_ms"
+        read_parquet_stream(spark, source, STAMPED_SCHEMA, files_per_trigger)
+        .select("seq", "sensor_id", "ts_ms", "watermark_ms"),
+        "ts_ms",
     )
     out = rows.groupBy("sensor_id").transformWithStateInPandas(
-        P.PeriodicCountProcessor("sensor_id", "seq", "ts_ms", to_ms(period)),
+        P.PeriodicCountProcessor("sensor_id", "seq", "ts_ms", to_ms(period), watermark="watermark_ms"),
         "sensor_id string, timer_ms long, readings long", "Append", "EventTime",
     )
     return start_batches_once(out, out_path, checkpoint)
 
 
+STAMPED_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, temperature double, watermark_ms bigint"
+
+
+def stamped_readings_stage(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, delay: int | str = 0,
+    valid_only: bool = False, drop_closed_window: int | str | None = None,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """First stage of the watermark-exact jobs: readings stamped with the
+    watermark each saw. ``valid_only`` keeps real temperatures only (the
+    watermark then runs over those rows); ``drop_closed_window`` drops a row
+    whose tumbling window of that size had closed (``end - 1 <= wm``)."""
+    rows = _readings_stream(spark, source, files_per_trigger).select("seq", "sensor_id", "ts_ms", "temperature")
+    if valid_only:
+        rows = rows.where(is_number("temperature"))
+    keep = None
+    if drop_closed_window is not None:
+        size = to_ms(drop_closed_window)
+
+        def keep(stamped: DataFrame) -> DataFrame:
+            t = F.col("ts_ms")
+            end = t - F.pmod(t, F.lit(size)) + F.lit(size)
+            return stamped.where(F.col("watermark_ms").isNull() | (end - 1 > F.col("watermark_ms")))
+
+    return stamp_watermarks(rows, "seq", "ts_ms", out_path, checkpoint, delay, keep)
+
+
 def adjacent_pairs_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Every pair of adjacent actions of a user, from an actions stream."""
     rows = read_parquet_stream(spark, source, SCHEMAS["user_actions"], files_per_trigger)
@@ -174,11 +210,15 @@ def window_sums_drop_late_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str,
     size: str = "5 seconds", files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Tumbling sums per sensor; a row whose window has closed is dropped.
+    """Tumbling sums per sensor; a row whose window had closed is dropped.
 
-    Each window is written once, when the watermark passes its end.
+    ``source`` holds readings already stamped and filtered by
+    ``stamped_readings_stage(valid_only=True, drop_closed_window=size)``,
+    which applies the per-row rule exactly. Spark's own watermark here lags
+    the per-row one, so it drops nothing more; it only decides when a window
+    is complete, and each window is written once, when it closes.
     """
-    rows = _readings_stream(spark, source, files_per_trigger).where(is_number("temperature"))
+    rows = read_parquet_stream(spark, source, STAMPED_SCHEMA, files_per_trigger)
     agg = (
         rows.withColumn("event_time", ms_to_timestamp("ts_ms"))
         .withWatermark("event_time", "0 seconds")
@@ -287,3 +327,17 @@ def fraud_alert_stream(
         "account_id long, txn_id long, small_order long, amount double, ts_ms long", "Append", "None",
     )
     return start_batches_once(alerts, alerts_path, checkpoint, available_now)
+
+
+# Reference SQL of the watermark-exact window job over a whole replay: rows
+# whose 5 s window had closed by the watermark they saw are dropped.
+STREAM_WINDOW_SUMS_DROP_LATE_SQL = """
+WITH r AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     - 1 AS wm
+           FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
+k AS (SELECT *, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS ws FROM r)
+SELECT sensor_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end,
+       sum(temperature) AS temperature_sum, count(*) AS readings, arg_max(ts_ms, seq) AS last_ts_ms
+FROM k WHERE wm IS NULL OR ws + 5000 - 1 > wm
+GROUP BY sensor_id, ws
+"""
