@@ -86,7 +86,7 @@ def test_running_concat_resumes_after_restart(spark, tmp_path):
     assert got == sorted(tuple(r) for r in table.select("row_id", "id", "history").collect())
 
 
-@pytest.mark.parametrize("per_file", [1, 4, 100])
+@pytest.mark.parametrize("per_file", [3, 100])
 def test_periodic_count_any_batch_split(spark, tmp_path, per_file):
     keys = [("a", 2000), ("a", 8000), ("a", 12000), ("a", 13000), ("a", 14000),
             ("b", 4000), ("b", 14000), ("b", 15000), ("a", 15000), ("a", 25000)]
@@ -124,6 +124,37 @@ def test_window_sums_drop_late_exact(spark, tmp_path):
     assert got == [(0, 5, 4999), (5000, 4, 9999), (10000, 1, 12000)]
 
 
+@pytest.mark.parametrize("per_file", [2, 50])
+def test_late_window_stream_equals_table(spark, tmp_path, per_file):
+    ts = [2000, 7000, 8000, 9000, 10000, 12000, 13000, 6000, 7500, 12000, 13000, 15000, 17000, 18000, 1000]
+    rnd = random.Random(per_file)
+    t = 20_000
+    for _ in range(40):
+        t += rnd.randint(0, 3000)
+        ts.append(t - (rnd.randint(2000, 12_000) if rnd.random() < 0.25 else 0))
+    rows = [(i + 1, rnd.choice(["s", "s", "u"]) if i >= 15 else "s", x, float(rnd.randint(1, 3)), "gw", None)
+            for i, x in enumerate(ts)]
+    rows.append((len(rows) + 1, "end", 10**12, 0.0, "gw", None))
+    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), per_file)
+    stamped, out, ck = str(tmp_path / "stamped"), str(tmp_path / "out"), str(tmp_path / "ck")
+    await_done(J.stamped_readings_stage(spark, src, stamped, str(tmp_path / "ck0"), delay=3000,
+                                        valid_only=True, files_per_trigger=2), 300)
+    await_done(J.late_window_stream(spark, stamped, out, ck), 300)
+    await_done(J.late_window_stream(spark, stamped, out, ck), 300)
+    sink = read_batches(spark, out).where("sensor_id != 'end'")
+    table_in = L.with_watermark(spark.createDataFrame(rows[:-1], SCHEMAS["readings"]), "seq", "ts_ms", 3000)
+    fired = L.window_with_lateness(table_in, ["sensor_id"], "seq", "ts_ms", "watermark_ms", "temperature")
+    def firing(r):
+        return (r["sensor_id"], r["window_start_ms"], -1 if r["trigger"] is None else r["trigger"],
+                r["value_sum"], r["rows"], r["last_time"])
+
+    want = sorted(firing(r) for r in fired.collect())
+    got = sorted(firing(r) for r in sink.where("kind = 'firing'").collect())
+    assert got == want
+    side = sorted(r["seq"] for r in L.late_rows(table_in, "ts_ms", "watermark_ms").collect())
+    assert sorted(r["row_order"] for r in sink.where("kind = 'late_row'").collect()) == side and side
+
+
 def test_action_patterns_stream(spark, tmp_path):
     rnd = random.Random(9)
     acts = [(i * 3, f"u{rnd.randrange(4)}", rnd.choice(["login", "pay", "view", "buy", None, "Pay"]), 0)

@@ -329,6 +329,57 @@ def fraud_alert_stream(
     return start_batches_once(alerts, alerts_path, checkpoint, available_now)
 
 
+LATE_WINDOW_OUTPUT = (
+    "kind string, sensor_id string, window_start_ms long, trigger long, value_sum double, rows long, "
+    "last_time long, row_order long, row_time long, row_watermark long"
+)
+
+
+def late_window_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    size: str = "10 seconds", slide: str = "5 seconds", lateness: str = "2 seconds",
+    delay: str = "3 seconds", files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Sliding windows with allowed lateness over readings stamped with their
+    watermark (``stamped_readings_stage(valid_only=True, delay=delay)``).
+
+    The stream's own watermark uses the same ``delay``, so a window's timer
+    at its end fires once the stamped watermark has reached ``end - 1``.
+
+    The sink holds firings (``kind = 'firing'``) and the side output of rows
+    too late for every window (``kind = 'late_row'``); see ``firings_of`` and
+    ``late_rows_of``. Window state is dropped once its lateness has passed.
+    """
+    rows = _with_event_watermark(
+        read_parquet_stream(spark, source, STAMPED_SCHEMA, files_per_trigger), "ts_ms", delay,
+    )
+    out = rows.groupBy("sensor_id").transformWithStateInPandas(
+        P.LateWindowProcessor("sensor_id", "seq", "ts_ms", "temperature", "watermark_ms",
+                              to_ms(size), to_ms(slide), to_ms(lateness)),
+        LATE_WINDOW_OUTPUT, "Append", "EventTime",
+    )
+    return start_batches_once(out, out_path, checkpoint)
+
+
+def firings_of(late_windows: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """The firings in a ``late_window_stream`` sink, as the table job reports them."""
+    f = late_windows.where(F.col("kind") == "firing")
+    return f.select(
+        "sensor_id", ms_to_timestamp("window_start_ms").alias("window_start"),
+        ms_to_timestamp(F.col("window_start_ms") + F.lit(to_ms(size))).alias("window_end"),
+        F.col("trigger").alias("trigger_seq"), F.col("value_sum").alias("temperature_sum"),
+        F.col("rows").alias("readings"), F.col("last_time").alias("last_ts_ms"),
+    )
+
+
+def late_rows_of(late_windows: DataFrame) -> DataFrame:
+    """The side output in a ``late_window_stream`` sink."""
+    return late_windows.where(F.col("kind") == "late_row").select(
+        F.col("row_order").alias("seq"), "sensor_id", F.col("row_time").alias("ts_ms"),
+        F.col("value_sum").alias("temperature"), F.col("row_watermark").alias("watermark_ms"),
+    )
+
+
 # Reference SQL of the watermark-exact window job over a whole replay: rows
 # whose 5 s window had closed by the watermark they saw are dropped.
 STREAM_WINDOW_SUMS_DROP_LATE_SQL = """
