@@ -25,6 +25,7 @@ def _url():
 
 
 def _equipment(spark):
+    # Made-up equipment rows for the test.
     t = dt.datetime(2026, 2, 1, 12, 0, 0, 123000)
     rows = [
         (1, 10, "pump A", "hall 1 ", "note", t),
@@ -85,6 +86,7 @@ def test_append_keeps_repeats(spark):
 
 
 def _gate_rows():
+    # Made-up gate passages; the plates are invented.
     t = dt.datetime(2026, 2, 3, 8, 15, 1, 250000)
     return [
         ("2026-02-03", "AB-1234C ", "GP-01", "cam1", "in", t, None, "p.jpg", "unknown", None, "2026-02-03"),

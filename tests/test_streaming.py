@@ -180,6 +180,7 @@ def test_action_patterns_stream(spark, tmp_path):
 def test_gate_join_and_load_streams(spark, tmp_path):
     import datetime as dt
 
+    # Made-up passages with invented plates.
     rnd = random.Random(2)
     rows = []
     for i in range(60):

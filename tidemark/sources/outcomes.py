@@ -15,9 +15,10 @@ QUARANTINED = "quarantined"
 
 
 def write_outcomes(df: DataFrame, path: str, reason: str = "reason") -> None:
+    """Write to a new folder; an existing ``path`` is an error, never replaced."""
     (
         df.withColumn("outcome", F.when(F.col(reason).isNull(), ACCEPTED).otherwise(QUARANTINED))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("outcome")
         .parquet(path)
     )

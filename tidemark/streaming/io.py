@@ -30,8 +30,12 @@ def read_parquet_stream(
 
 
 def batch_writer(out_path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes batch N to ``out_path/batch_id=N``,
-    replacing whatever an earlier attempt of the same batch left there."""
+    """A ``foreachBatch`` function that writes batch N to ``out_path/batch_id=N``.
+
+    The only thing it ever replaces is that batch folder, written by an
+    earlier attempt of the same batch of the same query; this is what makes
+    the sink exactly once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{out_path}/{BATCH_COLUMN}={batch_id}")
