@@ -75,7 +75,8 @@ def test_running_operators(spark, skewed, rpb):
 @pytest.mark.parametrize("rpb", [9, 80])
 def test_session_windows(spark, skewed, rpb):
     measures = {"s": (F.sum("temperature"), "sum"), "n": (F.count(F.lit(1)), "sum"),
-                "last": (F.max(F.struct("seq", "ts_ms")), "max")}
+                "last": (F.max(F.struct("seq", "ts_ms")), "max"), "hi_seq": (F.max("seq"), "max"),
+                "last_ts": (F.max_by("ts_ms", "seq"), "max_by:hi_seq")}
     df = _valid(skewed)
     a = W.session_window(df, "sensor_id", "ts_ms", "seq", measures, "4 seconds", rows_per_block=10**9)
     b = W.session_window(df, "sensor_id", "ts_ms", "seq", measures, "4 seconds", rows_per_block=rpb)

@@ -106,13 +106,20 @@ def arrival_window(
     )
 
 
-# A mergeable measure: the aggregate over rows of a session fragment and the
-# aggregate that merges fragment values ("sum", "min" or "max").
+# A mergeable measure: the aggregate over rows of a session fragment and how
+# fragment values merge: "sum", "min", "max", or "max_by:<measure>" (the
+# value of the fragment with the greatest value of another measure).
 Mergeable = tuple[Column, str]
 
 _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
+def _merge(name: str, how: str) -> Column:
+    if how.startswith("max_by:"):
+        return F.max_by(F.col(name), F.col(how.split(":", 1)[1]))
+    return _MERGE[how](F.col(name))
+
+
 def session_window(
     df: DataFrame,
     key,
@@ -170,7 +177,7 @@ def session_window(
             .groupBy(*keys, "__sid2")
             .agg(
                 F.min("__start").alias("__start"), F.max("__end").alias("__end"),
-                *[_MERGE[m](F.col(name)).alias(name) for name, (_, m) in measures.items()],
+                *[_merge(name, m).alias(name) for name, (_, m) in measures.items()],
             )
         )
         cols = [*keys, "__start", "__end", *measures]

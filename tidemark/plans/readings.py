@@ -101,15 +101,13 @@ def session_window_sums(spark: SparkSession, base_dir: str, gap: str = "10 secon
     measures = {
         "temperature_sum": (F.sum("temperature"), "sum"),
         "readings": (F.count(F.lit(1)), "sum"),
-        "__last": (F.max(F.struct("seq", "ts_ms")), "max"),
+        "__last_seq": (F.max("seq"), "max"),
+        "last_ts_ms": (F.max_by("ts_ms", "seq"), "max_by:__last_seq"),
     }
     out = W.session_window(
         valid_readings(spark, base_dir), "sensor_id", "ts_ms", "seq", measures, gap
     )
-    return out.select(
-        "sensor_id", "window_start", "window_end", "temperature_sum", "readings",
-        F.col("__last.ts_ms").alias("last_ts_ms"),
-    )
+    return out.select("sensor_id", "window_start", "window_end", "temperature_sum", "readings", "last_ts_ms")
 
 
 SESSION_WINDOW_SUMS_SQL = """
