@@ -158,3 +158,14 @@ def _stale_model(rows):
 
 def _small(row):
     return row[3] is not None and row[3] < 1.0
+
+
+@pytest.mark.parametrize("rpb", [6, 40, 300])
+def test_periodic_count_blocks(spark, skewed, rpb):
+    wm = L.with_watermark(skewed.select("seq", "sensor_id", "ts_ms"), "seq", "ts_ms", 0)
+    a = L.periodic_count(wm, "sensor_id", "seq", "ts_ms", "watermark_ms", "4 seconds", rows_per_block=10**9)
+    b = L.periodic_count(wm, "sensor_id", "seq", "ts_ms", "watermark_ms", "4 seconds", rows_per_block=rpb)
+    model = L.periodic_count_model(
+        [(r[1], r[0], r[2], r[3]) for r in wm.select("seq", "sensor_id", "ts_ms", "watermark_ms").collect()], 4000)
+    assert _rows(a, a.columns) == _rows(b, b.columns) == sorted(model)
+    assert a.count() > 50

@@ -13,11 +13,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import to_ms
 from tidemark.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, keyed_prefix
+from tidemark.session import checkpoint_root
 from tidemark.operators.windows import explode_windows
 
 # Distinct sources above this count are not pivoted into columns.
@@ -234,9 +236,87 @@ def _periodic_scan(period_ms: int, key: str, order: str, time_ms: str, watermark
     return scan
 
 
+def _block_scan(period_ms: int, key: str, time_ms: str, watermark: str, emit: bool):
+    """The timer chain over rows sorted by (key, block, order), one block at
+    a time, each starting from the deadline pending when it is entered.
+
+    Rows carry ``__entry`` (the pending deadline entering their block, null
+    for a key's first block), ``__base`` (the key's rows before the block)
+    and ``__last`` (the key's last block). With ``emit`` the firings are
+    returned, plus the deadline left pending after a key's last block;
+    otherwise one row per block with the deadline pending when it is left.
+    """
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seg, count, deadline, last, key_value = None, 0, None, False, None
+        out: list = []
+
+        def close_segment():
+            if seg is None:
+                return
+            if emit:
+                if last and deadline is not None:
+                    out.append((key_value, deadline, count))
+            else:
+                out.append((key_value, seg[1], deadline))
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key].to_numpy()
+            blks = pdf["__blk"].to_numpy(dtype="int64")
+            times = pdf[time_ms].to_numpy(dtype="int64")
+            wms = pdf[watermark].to_numpy(dtype="float64", na_value=-np.inf)
+            entries = pdf["__entry"].to_numpy(dtype="float64", na_value=np.nan)
+            bases = pdf["__base"].to_numpy(dtype="int64")
+            lasts = pdf["__last"].to_numpy(dtype=bool)
+            change = np.flatnonzero((keys[1:] != keys[:-1]) | (blks[1:] != blks[:-1])) + 1
+            starts = np.concatenate([[0], change])
+            ends = np.concatenate([change, [len(keys)]])
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                here = (keys[a], int(blks[a]))
+                i = 0
+                if here != seg:
+                    close_segment()
+                    seg, key_value, last = here, keys[a], bool(lasts[a])
+                    count = int(bases[a])
+                    deadline = None if np.isnan(entries[a]) else int(entries[a])
+                    if deadline is None:
+                        deadline = int(times[a]) + period_ms
+                        i = 1
+                seg_w, seg_t = wms[a:b], times[a:b]
+                while True:
+                    j = i + int(np.searchsorted(seg_w[i:], deadline, side="left"))
+                    if j >= len(seg_w):
+                        break
+                    if emit:
+                        out.append((key_value, deadline, count + j))
+                    deadline = int(seg_t[j]) + period_ms
+                    i = j + 1
+                count += b - a
+            if len(out) >= 10_000:
+                yield _rows_frame(out, emit, key)
+                out = []
+        close_segment()
+        yield _rows_frame(out, emit, key)
+
+    return scan
+
+
+def _rows_frame(out: list, emit: bool, key: str) -> pd.DataFrame:
+    names = [key, "timer_ms", "readings"] if emit else [key, "__blk", "__exit"]
+    return pd.DataFrame.from_records(out, columns=names)
+
+
+# Above this many (key, block) rows the entry table is joined by shuffle
+# instead of being broadcast.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
+
 def periodic_count(
     df: DataFrame, key: str, order: str, time_ms: str, watermark: str,
     period: int | str = "10 seconds", partitions: int | None = None,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per key, a timer set ``period`` after a row emits the key's cumulative count.
 
@@ -244,18 +324,76 @@ def periodic_count(
     first later row of the key whose watermark has reached it emits the count
     of the key's earlier rows and clears it, then counts itself and sets the
     next one. A timer still pending after the key's last row is emitted with
-    the total. Each deadline depends on the previous firing, so the rows of a
-    key are scanned in order: they are hash-partitioned by key, sorted, and
-    streamed through a constant-size state in Arrow batches.
+    the total.
+
+    Each deadline depends on the previous firing. Small inputs are scanned
+    per key in order. Larger ones are cut into blocks of arrival order and
+    every block is scanned in parallel from a guessed entry deadline; each
+    block's exit deadline becomes the next block's entry, and the passes
+    repeat until no entry changes (the first block's entry is always exact,
+    and chains started from different rows meet within a few firings, so two
+    or three passes are typical). A last parallel pass emits the firings. A
+    hot key is thus spread over its blocks instead of one task.
     """
+    from tidemark.operators.scan import plan_blocks
+
     period_ms = to_ms(period)
     kdt = dict(df.dtypes)[key]
-    parted = df.select(key, order, time_ms, watermark)
-    parted = parted.repartition(partitions, key) if partitions else parted.repartition(key)
-    return parted.sortWithinPartitions(key, order).mapInPandas(
-        _periodic_scan(period_ms, key, order, time_ms, watermark),
-        f"{key} {kdt}, timer_ms bigint, readings bigint",
+    base = df.select(key, order, time_ms, watermark)
+    plan = plan_blocks(base, order, rows_per_block)
+    if plan.single:
+        parted = base.repartition(partitions, key) if partitions else base.repartition(key)
+        return parted.sortWithinPartitions(key, order).mapInPandas(
+            _periodic_scan(period_ms, key, order, time_ms, watermark),
+            f"{key} {kdt}, timer_ms bigint, readings bigint",
+        )
+
+    checkpoint_root(df.sparkSession)
+    rows = base.withColumn("__blk", plan.block_of(F.col(order)))
+    rows = (rows.repartition(partitions, key, "__blk") if partitions else rows.repartition(key, "__blk"))
+    rows = rows.sortWithinPartitions(key, "__blk", order).persist(StorageLevel.MEMORY_AND_DISK)
+    bw = Window.partitionBy(key).orderBy("__blk")
+    blocks = (
+        rows.groupBy(key, "__blk").agg(F.count(F.lit(1)).alias("__n"))
+        .select(
+            key, "__blk",
+            F.coalesce(F.sum("__n").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__base"),
+            F.lead("__blk").over(bw).isNull().alias("__last"),
+        )
+        .checkpoint()
     )
+    n_blocks = blocks.count()
+
+    def with_entries(entries: DataFrame) -> DataFrame:
+        info = blocks.join(entries, [key, "__blk"])
+        if n_blocks <= MAX_BROADCAST_BLOCKS:
+            # The broadcast join keeps the rows' partitioning and order.
+            return rows.join(F.broadcast(info), [key, "__blk"])
+        joined = rows.join(info, [key, "__blk"])
+        joined = joined.repartition(partitions, key, "__blk") if partitions else joined.repartition(key, "__blk")
+        return joined.sortWithinPartitions(key, "__blk", order)
+
+    entries = blocks.select(key, "__blk", F.lit(None).cast("long").alias("__entry"))
+    for _ in range(n_blocks + 1):
+        exits = with_entries(entries).mapInPandas(
+            _block_scan(period_ms, key, time_ms, watermark, emit=False),
+            f"{key} {kdt}, __blk bigint, __exit bigint",
+        )
+        new = exits.select(
+            key, "__blk", F.lag("__exit").over(Window.partitionBy(key).orderBy("__blk")).alias("__entry")
+        ).checkpoint()
+        changed = new.join(entries, [key, "__blk"]).where(
+            ~new["__entry"].eqNullSafe(entries["__entry"])
+        ).count()
+        entries = new
+        if changed == 0:
+            break
+    fired = with_entries(entries).mapInPandas(
+        _block_scan(period_ms, key, time_ms, watermark, emit=True),
+        f"{key} {kdt}, timer_ms bigint, readings bigint",
+    ).checkpoint()
+    rows.unpersist()
+    return fired
 
 
 def periodic_count_model(rows: list[tuple], period_ms: int) -> list[tuple]:
