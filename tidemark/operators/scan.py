@@ -32,6 +32,10 @@ DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 _BLOCK = "__block"
 
+# A whole-table carry table (one row per block) is broadcast up to this many
+# blocks; beyond it, it is joined by shuffle.
+MAX_BROADCAST_CARRIES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Prefix:
@@ -177,7 +181,7 @@ def keyed_prefix(
         F.col(_BLOCK).alias("__kb"),
         *[_carry(p, F.col(f"__s_{name}"), sw).alias(f"__c_{name}") for name, p in measures.items()],
     )
-    if not key:
+    if not key and plan.blocks <= MAX_BROADCAST_CARRIES:
         # One row per block: the block count is known from the plan, so the
         # carry table has a proven size and is broadcast.
         carries = F.broadcast(carries)
