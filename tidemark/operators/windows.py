@@ -57,11 +57,6 @@ def candidate_starts(time_ms: Column, size_ms: int, slide_ms: int) -> Column:
     return F.array(*[last - F.lit(k * slide_ms) for k in range(n)])
 
 
-def window_starts(time_ms: Column, size_ms: int, slide_ms: int) -> Column:
-    """Array of the starts of every sliding window that holds ``time_ms``."""
-    return F.filter(candidate_starts(time_ms, size_ms, slide_ms), lambda s: time_ms < s + F.lit(size_ms))
-
-
 def explode_windows(df: DataFrame, time_ms: str, size_ms: int, slide_ms: int, out: str = "__ws") -> DataFrame:
     """One row per (row, sliding window holding it), with the start in ``out``.
 
