@@ -51,3 +51,15 @@ def test_keyed_ordinal(spark):
     for rpb in (10**9, 1):
         got = sorted(tuple(r) for r in keyed_ordinal(df, ["k"], "seq", rows_per_block=rpb).collect())
         assert got == [(5, "a", 1), (9, "b", 1), (12, "a", 2), (20, "a", 3)]
+
+
+def test_declared_view_prints_its_plan(spark, capsys):
+    import os
+
+    from tidemark.plans.gates import sql_declared_view
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = sql_declared_view(spark, base, view="gate_view_probe")
+    assert "Physical Plan" in capsys.readouterr().out
+    assert spark.catalog.tableExists("gate_view_probe")
+    assert len(df.columns) == 11 and dict(df.dtypes)["in_out_time"] == "timestamp_ntz"
