@@ -169,3 +169,13 @@ def test_periodic_count_blocks(spark, skewed, rpb):
         [(r[1], r[0], r[2], r[3]) for r in wm.select("seq", "sensor_id", "ts_ms", "watermark_ms").collect()], 4000)
     assert _rows(a, a.columns) == _rows(b, b.columns) == sorted(model)
     assert a.count() > 50
+
+
+def test_null_order_rows_are_kept(spark):
+    rows = [(None, "a", 1.0), (None, "b", 2.0)] + [(i, "a" if i % 3 else "b", float(i)) for i in range(1, 40)]
+    df = spark.createDataFrame(rows, "seq long, k string, v double")
+    m = {"s": Prefix("sum", F.col("v")), "n": Prefix("count", F.lit(1))}
+    a = keyed_prefix(df, ["k"], "seq", m, rows_per_block=10**9)
+    b = keyed_prefix(df, ["k"], "seq", m, rows_per_block=5)
+    assert a.count() == b.count() == len(rows)
+    assert _rows(a.where("seq is not null"), ["seq", "s", "n"]) == _rows(b.where("seq is not null"), ["seq", "s", "n"])

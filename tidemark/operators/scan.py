@@ -185,7 +185,9 @@ def keyed_prefix(
         # One row per block: the block count is known from the plan, so the
         # carry table has a proven size and is broadcast.
         carries = F.broadcast(carries)
-    cond = F.col(_BLOCK) == F.col("__kb")
+    # Null-safe, so rows with a null order (sorted first, as in the plain
+    # window) keep a block of their own instead of being dropped by the join.
+    cond = F.col(_BLOCK).eqNullSafe(F.col("__kb"))
     for i, k in enumerate(key):
         cond = cond & F.col(k).eqNullSafe(F.col(f"__k{i}"))
     joined = blocked.join(carries, cond, "inner")
