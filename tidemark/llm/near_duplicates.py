@@ -16,8 +16,9 @@ The steps, each a table keyed by a digest of the set, so equal sets are one row:
 
 A group of thousands of near copies has millions of pairs. So candidates are
 first confirmed against one central member of their band only, which joins most
-of the group, and then only pairs that still lie in different components.
-Large bands are split into blocks that are compared block against block.
+of the group. Then come only pairs that still lie in different components and
+have enough shingles that any other candidate has. Large bands are split into
+blocks that are compared block against block.
 """
 
 from __future__ import annotations
@@ -174,12 +175,22 @@ def _in_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
+def _unshared(sets: DataFrame) -> DataFrame:
+    """``no`` and ``alone`` for each set with shingles that no other of the ``sets`` has: how many."""
+    return (
+        sets.select("no", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("no").alias("no")).where("n = 1")
+        .groupBy("no").agg(F.count("*").alias("alone"))
+    )
+
+
 def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of a ``bucket`` in different components that may reach the threshold.
 
-    A pair comes from the first band in which it agrees, so only once. It is
-    left out if its sizes rule it out, or if its estimate is more than four
-    standard deviations below the threshold.
+    A pair comes from the first band in which it agrees, so only once. Two
+    sets can't share more than the ``common`` shingles of either; a pair is
+    left out if that is too few, or if its estimate is more than four standard
+    deviations below the threshold.
     """
     goal = percent / 100
     least = goal - 4 * (goal * (1 - goal) / REGISTERS) ** 0.5
@@ -187,7 +198,9 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _in_groups(batches, "bucket"):
             group = group.combine_chunks()
-            bucket, n, band, block, root = (group[c].to_numpy() for c in ("bucket", "n", "band", "block", "root"))
+            bucket, n, common, band, block, root = (
+                group[c].to_numpy() for c in ("bucket", "n", "common", "band", "block", "root")
+            )
             crossing = group["crossing"].to_numpy()
             registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
             at, step = np.arange(len(bucket)), 1
@@ -195,7 +208,8 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
                 at = at[bucket[at] == bucket[at + step]]
                 i = at[(root[at] != root[at + step]) & (~crossing[at] | (block[at] != block[at + step]))]
                 j = i + step
-                near = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+                most = np.minimum(common[i], common[j])
+                near = 100 * most >= percent * (n[i] + n[j] - most)
                 i, j = i[near], j[near]
                 if len(i):
                     a, b = registers[i], registers[j]
@@ -227,7 +241,8 @@ def grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per
     rows = written(sketch(docs, id_col, text_col), "sketches")
     classes = written(
         rows.where("key is not null").groupBy("key")
-        .agg(F.min("id").alias("id"), F.max("n").alias("n"), F.max("registers").alias("registers")),
+        .agg(F.min("id").alias("id"), F.max("n").alias("n"), F.max("registers").alias("registers"))
+        .withColumn("no", F.monotonically_increasing_id()),
         "classes",
     )
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
@@ -259,17 +274,25 @@ def grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per
         "root", F.xxhash64(F.coalesce("root", "key"))
     )
     split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unsettled = placed.join(split, "bucket", "left_semi")
+    # A copy whose edits are its own shares too little with any other text, and most of a large group is so settled.
+    numbered = classes.select("key", "no", "n", "registers").join(unsettled.select("key").distinct(), "key", "left_semi")
+    able = (
+        numbered.join(_unshared(sets.join(numbered.select("key", "no"), "key")), "no", "left")
+        .withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
+        .where(100 * F.col("common") >= percent * F.col("n")).select("key", "n", "common", "registers")
+    )
     blocks = F.ceil(F.col("members") / BLOCK)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     open_members = (
-        placed.join(split, "bucket", "left_semi").withColumn("blocks", blocks)
+        unsettled.withColumn("blocks", blocks)
         .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
         .select("bucket", "band", "key", "root", "block", other)
         .select(
             F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
             "band", "key", "root", "block", (F.col("block") != F.col("other")).alias("crossing"),
         )
-        .join(classes.select("key", "n", "registers"), "key")
+        .join(able, "key")
     )
     more = _linked(written(_close_pairs(open_members, percent), "pairs"), sets, percent)
     roots = connected_components(first.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
