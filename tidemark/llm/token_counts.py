@@ -66,7 +66,7 @@ def count_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_file=SparkFiles.get(name))
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", 1 << 18):
             counts = [len(t) for t in model.encode(piece.column("text").to_pylist(), num_threads=1)]
             yield pa.record_batch(
                 [piece.column("content"), pa.array([tokenizer] * len(counts)), pa.array(counts, pa.int64())],
