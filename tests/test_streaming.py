@@ -124,6 +124,61 @@ def test_window_sums_drop_late_exact(spark, tmp_path):
     assert got == [(0, 5, 4999), (5000, 4, 9999), (10000, 1, 12000)]
 
 
+def session_model(rows, gap):
+    """Sessions by sensor, row by row; the watermark is the highest time so far less one."""
+    high, open_, done, dropped = None, {}, [], 0
+    for seq, key, t, v, *_ in rows:
+        mine = open_.setdefault(key, [])
+        if high is not None:
+            done += [(key, *s) for s in mine if s[1] <= high]
+            mine[:] = [s for s in mine if s[1] > high]
+        near = [s for s in mine if s[0] - gap <= t <= s[1]]
+        if near or high is None or t + gap > high:
+            mine[:] = [s for s in mine if s not in near]
+            mine.append((min([t, *(s[0] for s in near)]), max([t + gap, *(s[1] for s in near)]), 1 + sum(s[2] for s in near), t))
+        else:
+            dropped += 1
+        high = t if high is None else max(high, t)
+    return sorted(done + [(k, *s) for k, mine in open_.items() for s in mine]), dropped
+
+
+@pytest.mark.parametrize("per_file", [7, 100])
+def test_session_stream_drops_rows_of_closed_sessions(spark, tmp_path, per_file):
+    rnd, t, rows = random.Random(3), 50_000, []
+    for i in range(90):
+        t += rnd.randint(0, 6000)
+        late = rnd.randint(5000, 40_000) if rnd.random() < 0.3 else 0
+        rows.append((i + 1, rnd.choice("abc"), t - late, 1.0, "gw", None))
+    rows.append((1000, "end", 10**12, 1.0, "gw", None))
+    want, dropped = session_model(rows[:-1], 10_000)
+    assert dropped > 3
+    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), per_file)
+    stamped, out, ck = str(tmp_path / "stamped"), str(tmp_path / "out"), str(tmp_path / "ck")
+    await_done(J.stamped_readings_stage(spark, src, stamped, str(tmp_path / "ck0"), valid_only=True, files_per_trigger=3), 300)
+    await_done(J.session_sums_drop_late_stream(spark, stamped, out, ck), 300)
+    await_done(J.session_sums_drop_late_stream(spark, stamped, out, ck), 300)
+    got = sorted(
+        (r["sensor_id"], int(r["window_start"].timestamp() * 1000), int(r["window_end"].timestamp() * 1000), r["readings"], r["last_ts_ms"])
+        for r in read_batches(spark, out).where("sensor_id <> 'end'").collect()
+    )
+    assert got == want
+
+
+def test_stateful_stream_runs_with_the_default_state_store(spark, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before, plain = spark.conf.get(name), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(name, plain)
+    try:
+        rows = [(i, "a", i, float(i % 5), "gw", None) for i in range(1, 20)]
+        src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), 10)
+        out = str(tmp_path / "out")
+        await_done(J.jump_alert_stream(spark, src, out, str(tmp_path / "ck"), threshold=3.0))
+        assert read_batches(spark, out).count() == 3  # each fall from 4 to 0
+        assert spark.conf.get(name) == plain
+    finally:
+        spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("per_file", [2, 50])
 def test_late_window_stream_equals_table(spark, tmp_path, per_file):
     ts = [2000, 7000, 8000, 9000, 10000, 12000, 13000, 6000, 7500, 12000, 13000, 15000, 17000, 18000, 1000]

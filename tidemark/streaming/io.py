@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tidemark.session import ROCKSDB_PROVIDER
 
 BATCH_COLUMN = "batch_id"
 
@@ -43,6 +45,24 @@ def batch_writer(out_path: str, fmt: str = "parquet") -> Callable[[DataFrame, in
     return write
 
 
+def start_with_state(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose processors keep state, in any session.
+
+    They need the RocksDB state store. A query takes its settings when it
+    starts, so the session gets its own value back right after.
+    """
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def start_batches_once(
     df: DataFrame,
     out_path: str,
@@ -58,7 +78,7 @@ def start_batches_once(
     if query_name:
         w = w.queryName(query_name)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return start_with_state(w, df.sparkSession)
 
 
 def start_file_sink(

@@ -1,7 +1,7 @@
 """Structured Streaming forms of the stateful jobs.
 
 Every job reads an append-only source folder, keeps its state in Spark's
-state store (RocksDB, set by ``tidemark.session``) under ``checkpoint``, and
+state store (RocksDB, set when a job starts) under ``checkpoint``, and
 writes through an exactly-once sink, so a stopped or failed job restarted
 with the same checkpoint continues without losing or repeating output.
 Sources must deliver rows in arrival order across micro-batches (files are
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import is_number, ms_to_timestamp, to_ms
-from tidemark.operators.joins import MAX_BROADCAST_RULES, rules_in_force
+from tidemark.operators.joins import rules_in_force
 from tidemark.plans.equipment import SINK_COLUMNS
 from tidemark.plans.gates import GATE_SCHEMA, in_out_pairs
 from tidemark.sources.csv_days import read_day_stream
@@ -29,6 +29,7 @@ from tidemark.streaming.io import (
     read_parquet_stream,
     start_batches_once,
     start_file_sink,
+    start_with_state,
 )
 
 
@@ -137,12 +138,9 @@ def adjacent_pairs_stream(spark: SparkSession, source: str, files_per_trigger: i
 def match_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     """Pairs that equal the pair of the rule in force at the second action.
 
-    The rule table is broadcast after its size is checked.
+    Rules join by their two actions, so any number of them will do.
     """
-    n = rules.limit(MAX_BROADCAST_RULES + 1).count()
-    if n > MAX_BROADCAST_RULES:
-        raise ValueError(f"more than {MAX_BROADCAST_RULES} rules; use the table form")
-    ranged = F.broadcast(rules_in_force(rules))
+    ranged = rules_in_force(rules)
     cond = (
         (F.col("first_value") == F.col("action1")) & (F.col("second_value") == F.col("action2"))
         & (F.col("valid_from") <= F.col("second_order"))
@@ -183,7 +181,7 @@ def action_pattern_stream(
 
     w = pairs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return start_with_state(w, spark)
 
 
 def reconcile_alerts(spark: SparkSession, pairs_path: str, rules_table: str) -> DataFrame:
@@ -237,21 +235,23 @@ def session_sums_drop_late_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str,
     gap: str = "10 seconds", files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Session sums per sensor; rows whose session has closed are dropped."""
-    rows = _readings_stream(spark, source, files_per_trigger).where(is_number("temperature"))
-    agg = (
-        rows.withColumn("event_time", ms_to_timestamp("ts_ms"))
-        .withWatermark("event_time", "0 seconds")
-        .groupBy("sensor_id", F.session_window("event_time", gap))
-        .agg(
-            F.sum("temperature").alias("temperature_sum"), F.count(F.lit(1)).alias("readings"),
-            F.max_by("ts_ms", "seq").alias("last_ts_ms"),
-        )
-        .select("sensor_id", F.col("session_window.start").alias("window_start"),
-                F.col("session_window.end").alias("window_end"), "temperature_sum", "readings",
-                "last_ts_ms")
+    """Session sums per sensor; a row whose session had closed is dropped.
+
+    ``source`` holds readings stamped by ``stamped_readings_stage(valid_only=True)``.
+    Each session is written once, when it closes.
+    """
+    rows = _with_event_watermark(read_parquet_stream(spark, source, STAMPED_SCHEMA, files_per_trigger), "ts_ms")
+    closed = rows.groupBy("sensor_id").transformWithStateInPandas(
+        P.SessionSumProcessor("sensor_id", "seq", "ts_ms", "temperature", "watermark_ms", to_ms(gap)),
+        "sensor_id string, low_ms long, end_ms long, total double, readings long, last_ts_ms long", "Append", "EventTime",
+    )
+    return start_batches_once(
+        closed.select(
+            "sensor_id", ms_to_timestamp("low_ms").alias("window_start"), ms_to_timestamp("end_ms").alias("window_end"),
+            F.col("total").alias("temperature_sum"), "readings", "last_ts_ms",
+        ),
+        out_path, checkpoint,
     )
-    return start_file_sink(agg, out_path, checkpoint)
 
 
 def sensor_line_ingest_stream(
