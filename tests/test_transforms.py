@@ -63,3 +63,44 @@ def test_declared_view_prints_its_plan(spark, capsys):
     assert "Physical Plan" in capsys.readouterr().out
     assert spark.catalog.tableExists("gate_view_probe")
     assert len(df.columns) == 11 and dict(df.dtypes)["in_out_time"] == "timestamp_ntz"
+
+
+def test_split_keeps_a_newline_after_the_last_separator(spark):
+    from tidemark.operators.transforms import split_fragments
+
+    df = spark.createDataFrame([("a_\n",), ("a__",)], "id string").select(split_fragments("id", "_").alias("p"))
+    assert [r["p"] for r in df.collect()] == [["a", "\n"], ["a"]]
+
+
+def test_recent_history_with_an_arrival_clock_that_falls(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.alerts import recent_history
+
+    df = spark.createDataFrame([(1, "a", 5000), (2, "a", 4000), (3, "a", 9500)], "seq long, k string, ms long").withColumn(
+        "at", F.timestamp_millis("ms")
+    )
+    for rows_per_block in (10**9, 1):
+        out = recent_history(df, "k", "seq", "at", "4 seconds", rows_per_block)
+        assert [r["history"] for r in out.orderBy("seq").collect()] == [[1], [1, 2], [3]]
+
+
+def test_user_functions_see_values_as_they_are(spark):
+    from tidemark.operators.udfs import flat_map_udf, map_udf
+
+    df = spark.createDataFrame([(9007199254740993, float("nan")), (None, None)], "n long, x double")
+    assert {r["value"] for r in map_udf(df, lambda n, x: f"{n} {x}", "string", ["n", "x"]).collect()} == {
+        "9007199254740993 nan", "None None"
+    }
+    out = flat_map_udf(df, lambda r: [(str(r["n"]), r["n"])], "s string, n long")
+    assert {tuple(r) for r in out.collect()} == {("9007199254740993", 9007199254740993), ("None", None)}
+
+
+def test_csv_day_folders_keep_backslash_n(spark, tmp_path):
+    from tidemark.sources.csv_days import read_day_folders, write_day_folders
+
+    rows = [("\\N", "x", "2026-02-01"), (None, "", "2026-02-01")]
+    schema = "a string, b string, dt string"
+    write_day_folders(spark.createDataFrame(rows, schema), str(tmp_path / "days"))
+    got = read_day_folders(spark, str(tmp_path / "days"), schema).selectExpr("a", "b", "cast(dt as string)")
+    assert {tuple(r) for r in got.collect()} == set(rows)

@@ -41,7 +41,7 @@ def split_fragments(c: str | Column, sep: str) -> Column:
     value made only of separators gives an empty array.
     """
     quoted = "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(col_of(c), "(" + quoted + ")+$", "")
+    stripped = F.regexp_replace(col_of(c), "(" + quoted + ")+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, quoted, -1)
     )

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -37,13 +38,7 @@ def map_udf(
     ``vectorized`` it receives whole pandas Series and returns one.
     """
     f = _callable_of(fn, "map")
-
-    def apply(*series: pd.Series) -> pd.Series:
-        if vectorized:
-            return f(*series)
-        return pd.Series([f(*_nulls(vals)) for vals in zip(*series)], dtype=object)
-
-    udf = F.pandas_udf(apply, return_type)
+    udf = _vectorized(f, return_type) if vectorized else F.udf(lambda *v: f(*v), return_type, useArrow=True)
     return df.withColumn(out, udf(*[F.col(c) for c in columns]))
 
 
@@ -54,13 +49,10 @@ def filter_udf(df: DataFrame, fn: Any, columns: Sequence[str], vectorized: bool
     example one configured with a parameter). Null or false drops the row.
     """
     f = _callable_of(fn, "filter")
-
-    def apply(*series: pd.Series) -> pd.Series:
-        if vectorized:
-            return f(*series).fillna(False).astype(bool)
-        return pd.Series([bool(f(*_nulls(vals))) for vals in zip(*series)], dtype=bool)
-
-    udf = F.pandas_udf(apply, "boolean")
+    if vectorized:
+        udf = _vectorized(lambda *series: f(*series).fillna(False).astype(bool), "boolean")
+    else:
+        udf = F.udf(lambda *v: bool(f(*v)), "boolean", useArrow=True)
     return df.where(udf(*[F.col(c) for c in columns]))
 
 
@@ -74,22 +66,22 @@ def flat_map_udf(
     """
     f = _callable_of(fn, "flat_map")
     cols = list(columns or df.columns)
-    names = _schema_names(df, schema)
+    types = df.sparkSession.createDataFrame([], schema).toArrow().schema
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out: list = []
-            for rec in pdf[cols].to_dict("records"):
-                out.extend(f(_plain(rec)))
-            yield pd.DataFrame.from_records(out, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for rec in batch.to_pylist() for row in f(rec)]
+            columns = zip(*rows) if rows else ([] for _ in types)
+            yield pa.record_batch([pa.array(c, t.type) for c, t in zip(columns, types)], schema=types)
+
+    return df.select(*cols).mapInArrow(run, schema)
 
-    return df.select(*cols).mapInPandas(run, schema)
 
+def _vectorized(f: Callable, return_type: DataType | str) -> Callable:
+    def apply(*series: pd.Series) -> pd.Series:
+        return f(*series)
 
-def _nulls(vals: tuple) -> list:
-    """Arrow nulls arrive in pandas as NaN or None (a float NaN looks the same);
-    a row-wise function sees None for both."""
-    return [None if _isna(v) else v for v in vals]
+    return F.pandas_udf(apply, return_type)
 
 
 def _plain(rec: dict) -> dict:
