@@ -175,12 +175,12 @@ def find_leaks(
                 new_spans = [_union([*(old_spans[d].as_py()), *s]) if s else old_spans[d].as_py() for d, (s, _) in enumerate(merged)]
                 new_items = [sorted({*old_items[d].as_py(), *i}) if i else old_items[d].as_py() for d, (_, i) in enumerate(merged)]
                 columns = {
-                    "id": piece.column("id"), "text": piece.column("text"), "n_words": pa.array(words.counts),
+                    "id": piece.column("id"), "n_words": pa.array(words.counts),
                     "spans": pa.array(new_spans, piece.schema.field("spans").type),
                     "items": pa.array(new_items, piece.schema.field("items").type),
                 }
-                if last:
-                    del columns["text"]
+                if not last:
+                    columns["text"] = piece.column("text")
                 yield pa.record_batch(list(columns.values()), list(columns))
 
         return run
