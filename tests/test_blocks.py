@@ -179,3 +179,36 @@ def test_null_order_rows_are_kept(spark):
     b = keyed_prefix(df, ["k"], "seq", m, rows_per_block=5)
     assert a.count() == b.count() == len(rows)
     assert _rows(a.where("seq is not null"), ["seq", "s", "n"]) == _rows(b.where("seq is not null"), ["seq", "s", "n"])
+
+
+def test_blocks_stay_small_with_an_outlier_and_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.scan import Prefix, keyed_prefix, plan_blocks
+
+    df = spark.range(1, 2001).select(
+        F.when(F.col("id") == 2000, 10**12).otherwise(F.col("id") * 3).alias("o"),
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.lit("hot")).alias("k"), F.lit(1).alias("v"),
+    )
+    plan = plan_blocks(df, "o", 100)
+    largest = df.groupBy("k", plan.block_of(F.col("o"))).count().agg(F.max("count")).first()[0]
+    assert largest <= 120
+    out = keyed_prefix(df, ["k"], "o", {"n": Prefix("sum", F.col("v"))}, 100)
+    assert out.groupBy("k").agg(F.max("n").alias("n"), F.count("*").alias("rows")).where("n <> rows").count() == 0
+
+
+def test_scan_shuffles_the_table_once(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.scan import Prefix, keyed_prefix
+
+    df = spark.range(5000).select("id", (F.col("id") % 7).alias("k"), F.rand(1).alias("payload"))
+    out = keyed_prefix(df, ["k"], "id", {"n": Prefix("count", F.lit(1))}, 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for the table, two for the summary of blocks and its running values, one to join these.
+    assert plan.count("Exchange hashpartitioning") <= 4

@@ -22,8 +22,8 @@ from tidemark.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, keyed_prefix
 from tidemark.session import checkpoint_root
 from tidemark.operators.windows import explode_windows
 
-# Distinct sources above this count are not pivoted into columns.
-MAX_SOURCES = 1024
+# So many sources are scanned at once, with a column for each.
+SOURCES_AT_ONCE = 200
 
 
 def with_watermark(
@@ -58,36 +58,37 @@ def source_lag_audit(
     The combined watermark is the lowest of the sources' own watermarks, and
     null while some source has sent nothing. ``holding_source`` is a source
     that has sent nothing yet, else the one with the lowest watermark; ties go
-    to the smallest name. The distinct sources are pivoted into columns, so
-    their number is checked first.
+    to the smallest name. Each source has a column while it is scanned;
+    sources come in groups of ``SOURCES_AT_ONCE``, so there may be any number.
     """
     d = to_ms(delay)
-    names = [
-        r[0] for r in df.select(source).where(F.col(source).isNotNull()).distinct()
-        .limit(MAX_SOURCES + 1).collect()
-    ]
-    if len(names) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} distinct values of {source}")
-    names.sort()
-    measures = {
-        f"__hi{i}": Prefix("max", F.when(F.col(source) == F.lit(n), F.col(time_ms)), inclusive=False)
-        for i, n in enumerate(names)
-    }
-    res = keyed_prefix(df, [], order, measures, rows_per_block)
-    cands = [
-        F.struct(
-            F.col(f"__hi{i}").isNotNull().alias("seen"),
-            (F.col(f"__hi{i}") - F.lit(d + 1)).alias("wm"),
-            F.lit(n).alias("name"),
-        )
-        for i, n in enumerate(names)
-    ]
-    lowest = F.least(*cands) if len(cands) > 1 else cands[0]
+    names = sorted(r[0] for r in df.select(source).where(F.col(source).isNotNull()).distinct().collect())
+    res, lowest = df, None
+    for at in range(0, len(names), SOURCES_AT_ONCE):
+        group = names[at : at + SOURCES_AT_ONCE]
+        measures = {
+            f"__hi{i}": Prefix("max", F.when(F.col(source) == F.lit(n), F.col(time_ms)), inclusive=False)
+            for i, n in enumerate(group)
+        }
+        cands = [
+            F.struct(
+                F.col(f"__hi{i}").isNotNull().alias("seen"),
+                (F.col(f"__hi{i}") - F.lit(d + 1)).alias("wm"),
+                F.lit(n).alias("name"),
+            )
+            for i, n in enumerate(group)
+        ]
+        if lowest is not None:
+            cands.append(F.col("__low"))
+        res = keyed_prefix(res, [], order, measures, rows_per_block)
+        lowest = F.least(*cands) if len(cands) > 1 else cands[0]
+        res = res.withColumn("__low", lowest).drop(*measures)
+    if lowest is None:
+        res = res.withColumn("__low", F.lit(None).cast("struct<seen: boolean, wm: bigint, name: string>"))
     return (
-        res.withColumn("__low", lowest)
-        .withColumn("watermark_ms", F.when(F.col("__low.seen"), F.col("__low.wm")))
+        res.withColumn("watermark_ms", F.when(F.col("__low.seen"), F.col("__low.wm")))
         .withColumn("holding_source", F.col("__low.name"))
-        .drop("__low", *measures)
+        .drop("__low")
     )
 
 

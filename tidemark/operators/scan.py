@@ -67,30 +67,35 @@ class BlockPlan:
         return F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
 
-# A whole-table scan is split into at least this many blocks per core once
-# it has more than MIN_ROWS_TO_SPLIT rows, so it never runs as one task.
+# A whole-table scan is split into at least this many blocks per core, so it
+# never runs as one task.
 BLOCKS_PER_CORE = 2
-MIN_ROWS_TO_SPLIT = 50_000
+# Steps in which the density of the order column is measured.
+_STEPS = 100
 
 
 def plan_blocks(df: DataFrame, order: str, rows_per_block: int, min_blocks: int = 1) -> BlockPlan:
-    """Choose a block width in units of ``order`` from its range and count.
+    """Choose a block width in units of ``order`` from its measured density.
 
-    One small aggregate job; ``order`` values are assumed spread over their
-    range without long dense runs (arrival ids are). The plan has at least
-    ``min_blocks`` blocks when there are enough rows.
+    One small aggregate job. The width is such that a block holds about
+    ``rows_per_block`` rows where ``order`` is dense (at the densest tenth of
+    its percentiles), so a few outliers stretch the range without filling a
+    block; the empty blocks in between cost nothing. There are at least
+    ``min_blocks`` blocks when there are as many rows.
     """
     row = df.agg(
-        F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")
+        F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n"),
+        F.percentile_approx(order, [i / _STEPS for i in range(_STEPS + 1)], 10_000).alias("at"),
     ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    wanted = math.ceil(n / rows_per_block) if n else 1
-    if n and n > MIN_ROWS_TO_SPLIT:
-        wanted = max(wanted, min_blocks)
-    if wanted <= 1:
-        return BlockPlan(low=lo or 0, width=max(1, (hi or 0) - (lo or 0) + 1), blocks=1)
+    lo, hi, n = row["lo"] or 0, row["hi"] or 0, row["n"]
     span = hi - lo + 1
-    width = max(1, math.ceil(span / wanted))
+    wanted = max(math.ceil(n / rows_per_block), min(min_blocks, n))
+    if wanted <= 1:
+        return BlockPlan(low=lo, width=span, blocks=1)
+    gaps = sorted(b - a for a, b in zip(row["at"], row["at"][1:]))
+    # A gap of 0 is a value that fills a whole step and can't be split.
+    dense = [g for g in gaps if g > 0][: _STEPS // 10] or [span / _STEPS]
+    width = max(1, math.ceil(min(dense[-1] * _STEPS, span) / wanted))
     return BlockPlan(low=lo, width=width, blocks=math.ceil(span / width))
 
 
@@ -164,41 +169,36 @@ def keyed_prefix(
     if plan is None:
         cores = df.sparkSession.sparkContext.defaultParallelism
         plan = plan_blocks(df, order, rows_per_block, 1 if key else cores * BLOCKS_PER_CORE)
-    if plan.single:
-        w = Window.partitionBy(*key).orderBy(order) if key else Window.orderBy(order)
-        out = df
-        for name, p in measures.items():
-            out = out.withColumn(name, _unwrap(p, _window_measure(p, w)))
-        return out
-
-    blocked = df.withColumn(_BLOCK, plan.block_of(F.col(order)))
-    summary = blocked.groupBy(*key, _BLOCK).agg(
+    # Keys as columns that are never null: the join and the window then ask for
+    # the same partitioning, and the table is shuffled once. Rows with a null
+    # order come first and have a block of their own.
+    types = dict(df.dtypes)
+    own = {_BLOCK: F.coalesce(plan.block_of(F.col(order)), F.lit(-1))}
+    for i, k in enumerate(key):
+        own[f"__n{i}"] = F.isnull(k)
+        own[f"__k{i}"] = F.coalesce(F.col(k), F.lit("0").cast(types[k]))
+    blocked = df.withColumns(own)
+    keys = [c for c in own if c != _BLOCK]
+    summary = blocked.groupBy(*keys, _BLOCK).agg(
         *[_block_summary(p, order).alias(f"__s_{name}") for name, p in measures.items()]
     )
-    sw = Window.partitionBy(*key).orderBy(_BLOCK) if key else Window.orderBy(_BLOCK)
+    sw = Window.partitionBy(*keys).orderBy(_BLOCK)
     carries = summary.select(
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(key)],
-        F.col(_BLOCK).alias("__kb"),
-        *[_carry(p, F.col(f"__s_{name}"), sw).alias(f"__c_{name}") for name, p in measures.items()],
+        *own, *[_carry(p, F.col(f"__s_{name}"), sw).alias(f"__c_{name}") for name, p in measures.items()],
     )
     if not key and plan.blocks <= MAX_BROADCAST_CARRIES:
         # One row per block: the block count is known from the plan, so the
         # carry table has a proven size and is broadcast.
         carries = F.broadcast(carries)
-    # Null-safe, so rows with a null order (sorted first, as in the plain
-    # window) keep a block of their own instead of being dropped by the join.
-    cond = F.col(_BLOCK).eqNullSafe(F.col("__kb"))
-    for i, k in enumerate(key):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__k{i}"))
-    joined = blocked.join(carries, cond, "inner")
-    bw = Window.partitionBy(*key, _BLOCK).orderBy(order)
-    out = joined
+    bw = Window.partitionBy(*keys, _BLOCK).orderBy(order)
+    out = blocked.join(carries, [*keys, _BLOCK])
+    # Keep the order of the columns: the join puts its keys first.
+    out = out.select(*df.columns, *own, *[f"__c_{name}" for name in measures])
     for name, p in measures.items():
         out = out.withColumn(
             name, _unwrap(p, _combine(p, F.col(f"__c_{name}"), _window_measure(p, bw)))
         )
-    drop = [_BLOCK, "__kb"] + [f"__k{i}" for i in range(len(key))] + [f"__c_{n}" for n in measures]
-    return out.drop(*drop)
+    return out.drop(*own, *[f"__c_{name}" for name in measures])
 
 
 def keyed_ordinal(
