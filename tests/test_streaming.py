@@ -142,6 +142,26 @@ def session_model(rows, gap):
     return sorted(done + [(k, *s) for k, mine in open_.items() for s in mine]), dropped
 
 
+@pytest.mark.parametrize("per_file", [7, 100])
+def test_running_stats_and_count_windows_for_any_batch_split(spark, tmp_path, per_file):
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice("ab"), i * 10, rnd.choice([1.0, 2.0, 3.0, None, float("nan")]), "gw", None) for i in range(1, 61)]
+    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), per_file)
+    stats, sums, seen = [], [], {}
+    for seq, key, t, v, *_ in rows:
+        if v is not None and v == v:
+            mine = seen.setdefault(key, [])
+            mine.append((v, seq))
+            vs = [x for x, _ in mine]
+            stats.append((seq, key, len(vs), sum(vs), min(vs), max(vs), sum(vs) / len(vs), max(mine)[1]))
+            if len(vs) % 3 == 0:
+                sums.append((key, len(vs) // 3, mine[-3][1], seq, sum(vs[-3:]), t))
+    await_done(J.running_stats_stream(spark, src, str(tmp_path / "a"), str(tmp_path / "ck1"), files_per_trigger=3), 300)
+    await_done(J.count_window_stream(spark, src, str(tmp_path / "b"), str(tmp_path / "ck2"), 3, files_per_trigger=3), 300)
+    assert sorted(map(tuple, read_batches(spark, str(tmp_path / "a")).collect())) == sorted(stats)
+    assert sorted(map(tuple, read_batches(spark, str(tmp_path / "b")).collect())) == sorted(sums)
+
+
 @pytest.mark.parametrize("per_file", [7, 100])
 def test_session_stream_drops_rows_of_closed_sessions(spark, tmp_path, per_file):
     rnd, t, rows = random.Random(3), 50_000, []

@@ -117,7 +117,6 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
 
 def test_block_plan_partitions_the_big_side(spark):
     df = rd.readings(spark, _sf("sf0.001"))
-    plan = _plan(lateness_audit(df, "seq", "ts_ms", 0, rows_per_block=500))
-    assert "__block" in plan and "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    single = _plan(lateness_audit(df, "seq", "ts_ms", 0, rows_per_block=10**9))
-    assert "__block" not in single
+    for rows_per_block in (500, 10**9):  # one plan for every size
+        plan = _plan(lateness_audit(df, "seq", "ts_ms", 0, rows_per_block=rows_per_block))
+        assert "__block" in plan and "BroadcastHashJoin" in plan

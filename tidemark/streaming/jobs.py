@@ -57,6 +57,44 @@ def jump_alert_stream(
     return start_batches_once(alerts, alerts_path, checkpoint)
 
 
+def running_stats_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """For every reading, its sensor's count, sum, extremes, mean and peak so far."""
+    rows = _readings_stream(spark, source, files_per_trigger).where(is_number("temperature"))
+    out = rows.select("seq", "sensor_id", "temperature").groupBy("sensor_id").transformWithStateInPandas(
+        P.RunningStatsProcessor("sensor_id", "seq", "temperature"),
+        "seq long, sensor_id string, readings long, total double, low double, high double, mean double, peak long",
+        "Append", "None",
+    )
+    names = ["seq", "sensor_id", "readings", "temperature_sum", "min_temperature", "max_temperature", "avg_temperature", "peak_seq"]
+    return start_batches_once(out.toDF(*names), out_path, checkpoint)
+
+
+#: What ``running_stats_stream`` has written once all readings have come.
+RUNNING_STATS_SQL = """
+SELECT seq, sensor_id, count(*) OVER w AS readings, sum(temperature) OVER w AS temperature_sum,
+       min(temperature) OVER w AS min_temperature, max(temperature) OVER w AS max_temperature,
+       avg(temperature) OVER w AS avg_temperature,
+       struct_extract(max({'t': temperature, 'seq': seq}) OVER w, 'seq') AS peak_seq
+FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+WINDOW w AS (PARTITION BY sensor_id ORDER BY seq)
+"""
+
+
+def count_window_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, n: int = 5, files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Sums of every ``n`` consecutive readings of a sensor, written when the last arrives."""
+    rows = _readings_stream(spark, source, files_per_trigger).where(is_number("temperature"))
+    out = rows.select("seq", "sensor_id", "ts_ms", "temperature").groupBy("sensor_id").transformWithStateInPandas(
+        P.CountWindowProcessor("sensor_id", "seq", "ts_ms", "temperature", n),
+        "sensor_id string, group_no long, first_seq long, last_seq long, temperature_sum double, last_ts_ms long",
+        "Append", "None",
+    )
+    return start_batches_once(out, out_path, checkpoint)
+
+
 def running_concat_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str,
     files_per_trigger: int | None = None, available_now: bool = True,
