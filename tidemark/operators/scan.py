@@ -85,7 +85,7 @@ def plan_blocks(df: DataFrame, order: str, rows_per_block: int, min_blocks: int
     """
     row = df.agg(
         F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n"),
-        F.percentile_approx(order, [i / _STEPS for i in range(_STEPS + 1)], 10_000).alias("at"),
+        F.percentile_approx(order, [i / _STEPS for i in range(_STEPS + 1)], 1_000).alias("at"),
     ).first()
     lo, hi, n = row["lo"] or 0, row["hi"] or 0, row["n"]
     span = hi - lo + 1
