@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from models import periodic_count_model
 from tidemark.operators import alerts as A
 from tidemark.operators import lateness as L
 from tidemark.operators import running as R
@@ -165,12 +166,23 @@ def test_periodic_count_blocks(spark, skewed, rpb):
     wm = L.with_watermark(skewed.select("seq", "sensor_id", "ts_ms"), "seq", "ts_ms", 0)
     a = L.periodic_count(wm, "sensor_id", "seq", "ts_ms", "watermark_ms", "4 seconds", rows_per_block=10**9)
     b = L.periodic_count(wm, "sensor_id", "seq", "ts_ms", "watermark_ms", "4 seconds", rows_per_block=rpb)
-    model = L.periodic_count_model(
+    model = periodic_count_model(
         [(r[1], r[0], r[2], r[3]) for r in wm.select("seq", "sensor_id", "ts_ms", "watermark_ms").collect()], 4000)
     assert _rows(a, a.columns) == _rows(b, b.columns) == sorted(model)
     assert a.count() > 50
 
 
+@pytest.mark.parametrize("rows_per_block", [100, 1000])
+def test_periodic_count_of_a_steady_series(spark, rows_per_block):
+    """Readings at a steady pace, where timers set by different rows never meet."""
+    rows = [(i + 1, None if i % 3 else "a", 50_000 + 100 * i, None if i == 0 else 49_899 + 100 * i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq long, k string, t long, wm long")
+    got = L.periodic_count(df, "k", "seq", "t", "wm", "10 seconds", rows_per_block=rows_per_block)
+    order = lambda r: (r[0] or "", *r[1:])
+    want = periodic_count_model([(r[1], r[0], *r[2:]) for r in rows], 10_000)
+    assert sorted(map(tuple, got.collect()), key=order) == sorted(want, key=order)
+
+
 def test_null_order_rows_are_kept(spark):
     rows = [(None, "a", 1.0), (None, "b", 2.0)] + [(i, "a" if i % 3 else "b", float(i)) for i in range(1, 40)]
     df = spark.createDataFrame(rows, "seq long, k string, v double")

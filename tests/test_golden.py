@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from models import periodic_count_model
 from tidemark.operators import alerts as A
 from tidemark.operators import lateness as L
 from tidemark.operators import running as R
@@ -315,6 +316,6 @@ def test_periodic_count_recorded(spark):
     got = L.periodic_count(wm, "sensor_id", "seq", "ts_ms", "watermark_ms", "10 seconds").collect()
     fired = sorted((r["sensor_id"], r["timer_ms"], r["readings"]) for r in got)
     assert ("a", 12000, 4) in fired and ("b", 14000, 3) in fired and ("a", 24000, 7) in fired
-    model = L.periodic_count_model([(r[1], r[0], r[2], r[3]) for r in
+    model = periodic_count_model([(r[1], r[0], r[2], r[3]) for r in
                                     wm.select("seq", "sensor_id", "ts_ms", "watermark_ms").collect()], 10_000)
     assert fired == sorted(model)

@@ -4,14 +4,18 @@ Inputs are built here and written as ordered Parquet files; each file is
 one micro-batch (files are taken oldest first).
 """
 
+import datetime as dt
 import glob
 import os
 import random
+import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from models import periodic_count_model
 from tidemark.operators import alerts as A
 from tidemark.operators import lateness as L
 from tidemark.operators import running as R
@@ -21,6 +25,7 @@ from tidemark.sources.csv_days import write_day_folders
 from tidemark.sources.jdbc import execute_statement
 from tidemark.sources.lines import parse_readings, parsed_only
 from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming import io
 from tidemark.streaming import jobs as J
 from tidemark.streaming.io import await_done, read_batches
 
@@ -162,6 +167,72 @@ def test_running_stats_and_count_windows_for_any_batch_split(spark, tmp_path, pe
     assert sorted(map(tuple, read_batches(spark, str(tmp_path / "b")).collect())) == sorted(sums)
 
 
+def recent_models(rows, n, size, slide, ttl):
+    """Sliding sums, lists above 1.5 and recent readings, row by row."""
+    sums, lists, recent, seen, high, clocks = [], [], [], {}, {}, {}
+    for seq, key, t, v, _, at in rows:
+        mine = clocks.setdefault(key, [])
+        now = max([at, *(c for _, c in mine)])
+        mine.append((seq, now))
+        recent.append((seq, key, [q for q, c in mine if c > now - ttl]))
+        if v is not None:
+            values = seen.setdefault(key, [])
+            values.append(v)
+            if len(values) % slide == 0:
+                sums.append((key, seq, sum(values[-size:]), len(values[-size:]), t))
+            if v > 1.5:
+                kept = high.setdefault(key, [])
+                kept.append((seq, t, v))
+                if len(kept) % n == 0:
+                    lists.append((key, len(kept) // n, kept[-n:]))
+    return sums, lists, recent
+
+
+@pytest.mark.parametrize("fail", [False, True])
+def test_streams_of_recent_readings_survive_failures(spark, tmp_path, monkeypatch, fail):
+    """With ``fail`` every job is lost once, after a batch is written and before it is committed."""
+    rnd, start = random.Random(4), dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    clock = lambda i: start + dt.timedelta(milliseconds=700 * i - rnd.choice([0, 0, 3000]))
+    rows = [(i, rnd.choice("ab"), i * 10, rnd.choice([1.0, 2.0, 3.0, None]), "gw", clock(i)) for i in range(1, 61)]
+    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "src"), 7)
+    whole, broken = io.batch_writer, set()
+
+    def losing_writer(out_path):
+        write = whole(out_path)
+
+        def each(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 1 and out_path not in broken:
+                broken.add(out_path)
+                raise RuntimeError("lost")
+
+        return each
+
+    if fail:
+        monkeypatch.setattr(io, "batch_writer", losing_writer)
+    jobs = (J.sliding_count_window_stream, J.exceedance_batch_stream, J.recent_history_stream)
+    for job, want in zip(jobs, recent_models(rows, 3, 5, 3, dt.timedelta(seconds=4))):
+        out, ck = str(tmp_path / job.__name__), str(tmp_path / f"{job.__name__}-ck")
+        if fail:
+            with pytest.raises(Exception, match="lost"):
+                await_done(job(spark, src, out, ck, files_per_trigger=2))
+        await_done(job(spark, src, out, ck, files_per_trigger=2))
+        plain = lambda v: [tuple(x) if isinstance(x, tuple) else x for x in v] if isinstance(v, list) else v
+        got = [tuple(plain(v) for v in r) for r in read_batches(spark, out).collect()]
+        assert sorted(got) == sorted(want) and want
+
+
+def test_word_counts_of_a_stream_in_several_runs(spark, tmp_path):
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    lines = [(i, "c", at + dt.timedelta(seconds=i % 12), v) for i, v in enumerate(["a B a", None, "b-a", " ", "Zöla z"] * 5)]
+    src = write_files(spark, lines, "line_id long, channel string, received_at timestamp, value string", str(tmp_path / "src"), 4)
+    for _ in range(2):
+        await_done(J.word_count_stream(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), files_per_trigger=2))
+    got = Counter({(int(r[0].timestamp()), r[2]): r[3] for r in J.word_counts_of(read_batches(spark, str(tmp_path / "out"))).collect()})
+    want = Counter((int(t.timestamp()) // 5 * 5, w) for _, _, t, v in lines for w in re.findall("[a-z0-9_]+", (v or "").lower()))
+    assert got == want
+
+
 @pytest.mark.parametrize("per_file", [7, 100])
 def test_session_stream_drops_rows_of_closed_sessions(spark, tmp_path, per_file):
     rnd, t, rows = random.Random(3), 50_000, []
@@ -230,26 +301,29 @@ def test_late_window_stream_equals_table(spark, tmp_path, per_file):
     assert sorted(r["row_order"] for r in sink.where("kind = 'late_row'").collect()) == side and side
 
 
-def test_action_patterns_stream(spark, tmp_path):
+@pytest.mark.parametrize("arrive", ["before", "between", "after"])
+def test_action_patterns_whenever_rules_arrive(spark, tmp_path, arrive):
     rnd = random.Random(9)
     acts = [(i * 3, f"u{rnd.randrange(4)}", rnd.choice(["login", "pay", "view", "buy", None, "Pay"]), 0)
             for i in range(1, 200)]
     rules = [(1, "login", "pay", 30), (2, "view", "buy", 200), (3, "login", "pay", 400)]
-    a_src = write_files(spark, acts, SCHEMAS["user_actions"], str(tmp_path / "a"), 23)
-    r_src = write_files(spark, rules, SCHEMAS["action_rules"], str(tmp_path / "r"), 3)
-    rules_table = str(tmp_path / "rules")
-    await_done(J.rules_to_table(spark, r_src, rules_table, str(tmp_path / "ck1")))
-    pairs, alerts = str(tmp_path / "pairs"), str(tmp_path / "alerts")
-    await_done(J.action_pattern_stream(spark, a_src, rules_table, pairs, alerts, str(tmp_path / "ck2"),
-                                       files_per_trigger=1))
+    a_src, r_src, alerts = (str(tmp_path / n) for n in ("actions", "rules", "alerts"))
+
+    def run():
+        await_done(J.action_pattern_stream(spark, a_src, r_src, str(tmp_path / "log"), alerts, str(tmp_path / "ck"), 1))
+
+    # The rule of the middle comes last, so the one before it was in force for too long until then.
+    steps = {"before": [rules, acts], "between": [acts[:90], rules[::2], acts[90:], rules[1:2]], "after": [acts, rules[::2], rules[1:2]]}
+    os.makedirs(a_src)
+    for n, rows in enumerate(steps[arrive]):
+        schema, root = (SCHEMAS["action_rules"], r_src) if rows[0] in rules else (SCHEMAS["user_actions"], a_src)
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(root)
+        run()
     table = match_pattern(spark.createDataFrame(acts, SCHEMAS["user_actions"]),
                           spark.createDataFrame(rules, SCHEMAS["action_rules"]))
     want = sorted((r["user_id"], r["rule_id"], r["second_order"]) for r in table.collect())
-    got = sorted((r["user_id"], r["rule_id"], r["second_action_id"]) for r in read_batches(spark, alerts).collect())
+    got = sorted((r["user_id"], r["rule_id"], r["second_action_id"]) for r in J.alerts_of(spark.read.parquet(alerts)).collect())
     assert got == want and len(want) > 0
-    again = sorted((r["user_id"], r["rule_id"], r["second_action_id"])
-                   for r in J.reconcile_alerts(spark, pairs, rules_table).collect())
-    assert again == want
 
 
 def test_gate_join_and_load_streams(spark, tmp_path):
@@ -328,6 +402,6 @@ def test_late_rows_count_in_periodic_table_form(spark):
     df = spark.createDataFrame(rows, "seq long, sensor_id string, ts_ms long")
     wm = L.with_watermark(df, "seq", "ts_ms", 0)
     got = sorted(tuple(r) for r in L.periodic_count(wm, "sensor_id", "seq", "ts_ms", "watermark_ms").collect())
-    assert got == sorted(L.periodic_count_model([(r[1], r[0], r[2], r[3]) for r in wm.select(
+    assert got == sorted(periodic_count_model([(r[1], r[0], r[2], r[3]) for r in wm.select(
         "seq", "sensor_id", "ts_ms", "watermark_ms").collect()], 10_000))
     assert F is not None

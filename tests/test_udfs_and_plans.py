@@ -2,6 +2,7 @@
 
 import os
 import random
+from base64 import b64encode
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.operators import udfs as U
 from tidemark.operators.lateness import lateness_audit
 from tidemark.plans import readings as rd
+from tidemark.plans import text
 from tidemark.plans import user_functions as uf
 from tidemark.plans.transactions import fraud_alert_stale_timers
+from tidemark.sources import generate
+from tidemark.sources.tables import SCHEMAS
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -84,6 +88,53 @@ def test_aggregate_udf_equals_builtin(spark):
     assert g == w
 
 
+def test_aggregate_udf_hands_on_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(U, "MAX_OPEN_KEYS", 3)
+    df = spark.createDataFrame([(None if i % 9 == 0 else f"k{i % 9}", float(i)) for i in range(500)], "k string, v double")
+    got = U.aggregate_udf(df, "k", "v", uf.MeanAccumulator(), "total double, n bigint", "n bigint, mean double")
+    assert sorted(map(str, got.collect())) == sorted(map(str, df.groupBy("k").agg(F.count("v").alias("n"), F.avg("v").alias("mean")).collect()))
+
+
+def test_fold_takes_any_function_and_type(spark):
+    rows = [(i, None if i % 4 == 0 else "ab"[i % 2], "xyz"[i % 3]) for i in range(40)]
+    df = spark.createDataFrame(rows, "i long, k string, v string").repartition(5)
+    want, so_far = [], {}
+    for i, k, v in rows:
+        so_far[k] = f"({so_far[k]}{v})" if k in so_far else v
+        want.append((k, i, so_far[k]))
+    got = U.fold_udf(df, "k", "i", "v", lambda a, b: f"({a}{b})", "text")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+
+
+def test_generated_readings_are_whole_and_repeatable(spark, monkeypatch):
+    sensors = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "sensor_id string")
+    first = generate.generate_readings(sensors, ticks=25, seed=3).collect()
+    assert sorted((r["sensor_id"], r["tick"]) for r in first) == [(s, t) for s in "ab" for t in range(25)]
+    monkeypatch.setattr(generate, "RUN", 4)  # dealt out in other runs
+    again = generate.generate_readings(sensors, ticks=25, seed=3, rows_per_block=7).collect()
+    steps = lambda rows: {(r["sensor_id"], r["tick"]): round(r["temperature"], 9) for r in rows}
+    assert steps(first) == steps(again)
+
+
+def test_unified_readings_equal_a_plain_merge(spark, tmp_path):
+    """Lines and messages are made up for the test."""
+    at = None
+    readings = [(1, "s", 1000, 21.5, "gw", at), (2, "s", 1000, 21.5, "gw", at), (3, "s", -1, float("nan"), "gw", at), (4, "t", -1, 3.0, "gw", at)]
+    lines = [(1, "c", at, "s,1000,21.50"), (2, "c", at, "S,1000,21.5"), (3, "c", at, "s,x,1"), (4, "c", at, None)]
+    lines.append((5, "c", at, f"u,{-2**63},1"))
+    bodies = [b64encode(b).decode() for b in (b"s, 1000 ,21.5,more", b"s,86400000,-1", b"{}")] + ["?", None]
+    tables = {"readings": readings, "sensor_lines": lines, "payloads": [(i, "d", at, b) for i, b in enumerate(bodies)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    merged, unusable = text.unify_readings(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(map(tuple, merged.collect())) == [
+        ("S", 1000, 21.5), ("s", 1000, 21.5), ("s", 86400000, -1.0), ("t", -1, 3.0), ("u", -2**63, 1.0)]
+    assert sorted((r["feed"], r["id"]) for r in unusable.where("reason is not null").collect()) == [
+        ("payloads", 2), ("payloads", 3), ("payloads", 4), ("sensor_lines", 3), ("sensor_lines", 4)]
+    days = {(r["sensor_id"], r["epoch_day"]): r["readings"] for r in text.unified_reading_report(spark, str(tmp_path)).collect()}
+    assert days == {("S", 0): 1, ("s", 0): 1, ("s", 1): 1, ("t", -1): 1, ("u", -(2**63) // 86400000): 1}
+
+
 def test_keyed_process_equals_stale_timer_rule_on_ordered_clock(spark, tmp_path):
     rnd = random.Random(3)
     rows, t = [], 1_000_000

@@ -13,13 +13,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import to_ms
-from tidemark.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, keyed_prefix
-from tidemark.session import checkpoint_root
+from tidemark.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, keyed_prefix, plan_blocks
 from tidemark.operators.windows import explode_windows
 
 # So many sources are scanned at once, with a column for each.
@@ -185,139 +183,42 @@ def late_rows(
     return df.where(F.col(watermark).isNotNull() & (last_end - 1 + late_ms <= F.col(watermark)))
 
 
-def _periodic_scan(period_ms: int, key: str, order: str, time_ms: str, watermark: str):
-    """The per-key timer chain over rows sorted by (key, order).
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of each group in turn, from rows sorted by ``keys`` (none of them null)."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        new = np.zeros(len(batch), bool)
+        for k in keys:
+            values = batch[k].to_numpy()
+            new[1:] |= values[1:] != values[:-1]
+            new[0] |= not held or held[-1][k].iloc[-1] != values[0]
+        starts = np.flatnonzero(new)
+        if not len(starts):
+            held.append(batch)
+            continue
+        if held:
+            yield pd.concat([*held, batch.iloc[: starts[0]]])
+        for a, b in zip(starts, starts[1:]):
+            yield batch.iloc[a:b]
+        held = [batch.iloc[starts[-1] :]]
+    if held:
+        yield pd.concat(held)
 
-    Within a key the watermark never falls, so the row that fires a
-    deadline D is found by binary search; the Python loop runs once per
-    firing, not once per row. State carried across Arrow batches: the
-    current key, its count so far and its pending deadline.
-    """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, count, deadline = None, 0, None
-        out_k: list = []
-        out_t: list = []
-        out_n: list = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key].to_numpy()
-            times = pdf[time_ms].to_numpy(dtype="int64")
-            wms = pdf[watermark].to_numpy(dtype="float64", na_value=-np.inf)
-            change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            starts = np.concatenate([[0], change])
-            ends = np.concatenate([change, [len(keys)]])
-            for a, b in zip(starts.tolist(), ends.tolist()):
-                k = keys[a]
-                if k != cur:
-                    if cur is not None and deadline is not None:
-                        out_k.append(cur), out_t.append(deadline), out_n.append(count)
-                    cur, count, deadline = k, 0, None
-                seg_w, seg_t = wms[a:b], times[a:b]
-                i = 0
-                if deadline is None:
-                    deadline = int(seg_t[0]) + period_ms
-                    i = 1
-                while True:
-                    j = i + int(np.searchsorted(seg_w[i:], deadline, side="left"))
-                    if j >= len(seg_w):
-                        break
-                    out_k.append(k), out_t.append(deadline), out_n.append(count + j)
-                    deadline = int(seg_t[j]) + period_ms
-                    i = j + 1
-                count += b - a
-            if len(out_k) >= 10_000:
-                yield pd.DataFrame({key: out_k, "timer_ms": out_t, "readings": out_n})
-                out_k, out_t, out_n = [], [], []
-        if cur is not None and deadline is not None:
-            out_k.append(cur), out_t.append(deadline), out_n.append(count)
-        yield pd.DataFrame({key: out_k, "timer_ms": out_t, "readings": out_n})
-
-    return scan
-
-
-def _block_scan(period_ms: int, key: str, time_ms: str, watermark: str, emit: bool):
-    """The timer chain over rows sorted by (key, block, order), one block at
-    a time, each starting from the deadline pending when it is entered.
-
-    Rows carry ``__entry`` (the pending deadline entering their block, null
-    for a key's first block), ``__base`` (the key's rows before the block)
-    and ``__last`` (the key's last block). With ``emit`` the firings are
-    returned, plus the deadline left pending after a key's last block;
-    otherwise one row per block with the deadline pending when it is left.
-    """
+def _fired_by(times: np.ndarray, watermarks: np.ndarray, period_ms: int) -> np.ndarray:
+    """For each row, the later row that fires a timer set by it; the number of rows if none does."""
+    return np.maximum(np.searchsorted(watermarks, times + period_ms), np.arange(1, len(times) + 1))
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seg, count, deadline, last, key_value = None, 0, None, False, None
-        out: list = []
 
-        def close_segment():
-            if seg is None:
-                return
-            if emit:
-                if last and deadline is not None:
-                    out.append((key_value, deadline, count))
-            else:
-                out.append((key_value, seg[1], deadline))
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key].to_numpy()
-            blks = pdf["__blk"].to_numpy(dtype="int64")
-            times = pdf[time_ms].to_numpy(dtype="int64")
-            wms = pdf[watermark].to_numpy(dtype="float64", na_value=-np.inf)
-            entries = pdf["__entry"].to_numpy(dtype="float64", na_value=np.nan)
-            bases = pdf["__base"].to_numpy(dtype="int64")
-            lasts = pdf["__last"].to_numpy(dtype=bool)
-            change = np.flatnonzero((keys[1:] != keys[:-1]) | (blks[1:] != blks[:-1])) + 1
-            starts = np.concatenate([[0], change])
-            ends = np.concatenate([change, [len(keys)]])
-            for a, b in zip(starts.tolist(), ends.tolist()):
-                here = (keys[a], int(blks[a]))
-                i = 0
-                if here != seg:
-                    close_segment()
-                    seg, key_value, last = here, keys[a], bool(lasts[a])
-                    count = int(bases[a])
-                    deadline = None if np.isnan(entries[a]) else int(entries[a])
-                    if deadline is None:
-                        deadline = int(times[a]) + period_ms
-                        i = 1
-                seg_w, seg_t = wms[a:b], times[a:b]
-                while True:
-                    j = i + int(np.searchsorted(seg_w[i:], deadline, side="left"))
-                    if j >= len(seg_w):
-                        break
-                    if emit:
-                        out.append((key_value, deadline, count + j))
-                    deadline = int(seg_t[j]) + period_ms
-                    i = j + 1
-                count += b - a
-            if len(out) >= 10_000:
-                yield _rows_frame(out, emit, key)
-                out = []
-        close_segment()
-        yield _rows_frame(out, emit, key)
-
-    return scan
-
-
-def _rows_frame(out: list, emit: bool, key: str) -> pd.DataFrame:
-    names = [key, "timer_ms", "readings"] if emit else [key, "__blk", "__exit"]
-    return pd.DataFrame.from_records(out, columns=names)
-
-
-# Above this many (key, block) rows the entry table is joined by shuffle
-# instead of being broadcast.
-MAX_BROADCAST_BLOCKS = 2_000_000
+_SMALLEST, _GREATEST = -(2**63), 2**63 - 1
+_BLOCK_KEYS = ["none", "key", "block"]
 
 
 def periodic_count(
     df: DataFrame, key: str, order: str, time_ms: str, watermark: str,
-    period: int | str = "10 seconds", partitions: int | None = None,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    period: int | str = "10 seconds", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per key, a timer set ``period`` after a row emits the key's cumulative count.
 
@@ -327,95 +228,85 @@ def periodic_count(
     next one. A timer still pending after the key's last row is emitted with
     the total.
 
-    Each deadline depends on the previous firing. Small inputs are scanned
-    per key in order. Larger ones are cut into blocks of arrival order and
-    every block is scanned in parallel from a guessed entry deadline; each
-    block's exit deadline becomes the next block's entry, and the passes
-    repeat until no entry changes (the first block's entry is always exact,
-    and chains started from different rows meet within a few firings, so two
-    or three passes are typical). A last parallel pass emits the firings. A
-    hot key is thus spread over its blocks instead of one task.
-    """
-    from tidemark.operators.scan import plan_blocks
-
-    period_ms = to_ms(period)
-    kdt = dict(df.dtypes)[key]
-    base = df.select(key, order, time_ms, watermark)
-    plan = plan_blocks(base, order, rows_per_block)
-    if plan.single:
-        parted = base.repartition(partitions, key) if partitions else base.repartition(key)
-        return parted.sortWithinPartitions(key, order).mapInPandas(
-            _periodic_scan(period_ms, key, order, time_ms, watermark),
-            f"{key} {kdt}, timer_ms bigint, readings bigint",
-        )
+    Each deadline depends on the one before, but a block of rows needs to know
+    only the deadline pending at its start. That lies at most ``period`` after
+    the key's highest time so far, so few rows can be the first to fire. Three
+    steps follow, whatever the number of blocks:
 
-    checkpoint_root(df.sparkSession)
-    rows = base.withColumn("__blk", plan.block_of(F.col(order)))
-    rows = (rows.repartition(partitions, key, "__blk") if partitions else rows.repartition(key, "__blk"))
-    rows = rows.sortWithinPartitions(key, "__blk", order).persist(StorageLevel.MEMORY_AND_DISK)
-    bw = Window.partitionBy(key).orderBy("__blk")
-    blocks = (
-        rows.groupBy(key, "__blk").agg(F.count(F.lit(1)).alias("__n"))
-        .select(
-            key, "__blk",
-            F.coalesce(F.sum("__n").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__base"),
-            F.lead("__blk").over(bw).isNull().alias("__last"),
-        )
-        .checkpoint()
-    )
-    n_blocks = blocks.count()
-
-    def with_entries(entries: DataFrame) -> DataFrame:
-        info = blocks.join(entries, [key, "__blk"])
-        if n_blocks <= MAX_BROADCAST_BLOCKS:
-            # The broadcast join keeps the rows' partitioning and order.
-            return rows.join(F.broadcast(info), [key, "__blk"])
-        joined = rows.join(info, [key, "__blk"])
-        joined = joined.repartition(partitions, key, "__blk") if partitions else joined.repartition(key, "__blk")
-        return joined.sortWithinPartitions(key, "__blk", order)
-
-    entries = blocks.select(key, "__blk", F.lit(None).cast("long").alias("__entry"))
-    for _ in range(n_blocks + 1):
-        exits = with_entries(entries).mapInPandas(
-            _block_scan(period_ms, key, time_ms, watermark, emit=False),
-            f"{key} {kdt}, __blk bigint, __exit bigint",
-        )
-        new = exits.select(
-            key, "__blk", F.lag("__exit").over(Window.partitionBy(key).orderBy("__blk")).alias("__entry")
-        ).checkpoint()
-        changed = new.join(entries, [key, "__blk"]).where(
-            ~new["__entry"].eqNullSafe(entries["__entry"])
-        ).count()
-        entries = new
-        if changed == 0:
-            break
-    fired = with_entries(entries).mapInPandas(
-        _block_scan(period_ms, key, time_ms, watermark, emit=True),
-        f"{key} {kdt}, timer_ms bigint, readings bigint",
-    ).checkpoint()
-    rows.unpersist()
-    return fired
-
-
-def periodic_count_model(rows: list[tuple], period_ms: int) -> list[tuple]:
-    """A plain-Python statement of ``periodic_count`` for tests.
-
-    ``rows`` are (key, order, time, watermark) in any order; returns
-    (key, timer_ms, readings).
+    1. every (key, block) lists which deadline it leaves for each it may get;
+    2. these short lists are chained per key;
+    3. every (key, block) emits its firings from the deadline it does get.
+
+    A hot key is so spread over its blocks.
     """
-    out = []
-    by_key: dict = {}
-    for r in sorted(rows, key=lambda r: r[1]):
-        by_key.setdefault(r[0], []).append(r)
-    for k, rs in by_key.items():
-        count, deadline = 0, None
-        for _, _, t, wm in rs:
-            if deadline is not None and wm is not None and wm >= deadline:
-                out.append((k, deadline, count))
-                deadline = None
-            count += 1
-            if deadline is None:
-                deadline = t + period_ms
-        if deadline is not None:
-            out.append((k, deadline, count))
-    return out
+    period_ms, kind = to_ms(period), dict(df.dtypes)[key]
+    plan = plan_blocks(df, order, rows_per_block)
+    earlier = {"highest": Prefix("max", F.col("time"), inclusive=False), "base": Prefix("count", F.lit(1), inclusive=False)}
+    rows = df.select(
+        F.isnull(key).alias("none"), F.coalesce(F.col(key), F.lit("0").cast(kind)).alias("key"),
+        F.coalesce(plan.block_of(F.col(order)), F.lit(-1)).alias("block"), F.col(order).alias("order"),
+        F.col(time_ms).alias("time"), F.coalesce(F.col(watermark), F.lit(_SMALLEST)).alias("watermark"),
+    )
+    dealt = keyed_prefix(rows, ["none", "key"], "order", earlier, rows_per_block, plan).repartition(*_BLOCK_KEYS)
+
+    def list_exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _whole_groups(batches, _BLOCK_KEYS):
+            times, wms = group["time"].to_numpy(), group["watermark"].to_numpy()
+            after, last = _fired_by(times, wms, period_ms), np.arange(len(times))
+            last = np.where(after < len(times), after, last)
+            while (last[last] != last).any():
+                last = last[last]
+            first = group["highest"].iloc[0]
+            if pd.isna(first):
+                upto, exits = [_GREATEST], [times[last[0]] + period_ms]
+            else:
+                rising = np.append(True, (wms[1:] > wms[:-1]) & (wms[:-1] < int(first) + period_ms))
+                upto, exits = wms[rising], times[last[rising]] + period_ms
+                differ = np.append(exits[1:] != exits[:-1], True)
+                upto, exits = upto[differ], exits[differ]
+            yield pd.DataFrame({**{k: [group[k].iloc[0]] for k in _BLOCK_KEYS}, "upto": [upto], "exits": [exits]})
+
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, deadline = None, None
+        for batch in batches:
+            entries = []
+            for none, k, upto, exits in zip(*(batch[c] for c in ("none", "key", "upto", "exits"))):
+                if (none, k) != current:
+                    current, deadline = (none, k), None
+                entries.append(deadline)
+                at = 0 if deadline is None else int(np.searchsorted(upto, deadline))
+                deadline = int(exits[at]) if at < len(exits) else deadline
+            yield batch[_BLOCK_KEYS].assign(entry=pd.array(entries, "Int64"))
+
+    def fire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _whole_groups(batches, _BLOCK_KEYS):
+            times, wms = group["time"].to_numpy(), group["watermark"].to_numpy()
+            after = _fired_by(times, wms, period_ms)
+            none, k, base, entry, last = (group[c].iloc[0] for c in ("none", "key", "base", "entry", "last"))
+            if entry == _SMALLEST:  # the key's first row only sets a timer
+                deadline, at = times[0] + period_ms, after[0]
+            else:
+                deadline, at = entry, np.searchsorted(wms, entry)
+            fired = []
+            while at < len(times):
+                fired.append((deadline, base + at))
+                deadline, at = times[at] + period_ms, after[at]
+            if last:
+                fired.append((deadline, base + len(times)))
+            if fired:
+                out = pd.DataFrame(fired, columns=["timer_ms", "readings"])
+                out.insert(0, key, pd.Series([None if none else k] * len(out), dtype=group["key"].dtype if not none else object))
+                yield out
+
+    own = f"none boolean, key {kind}, block bigint"
+    exits = dealt.sortWithinPartitions(*_BLOCK_KEYS, "order").mapInPandas(
+        list_exits, f"{own}, upto array<bigint>, exits array<bigint>"
+    )
+    entries = exits.repartition("none", "key").sortWithinPartitions(*_BLOCK_KEYS).mapInPandas(chain, f"{own}, entry bigint")
+    entries = entries.select(
+        *_BLOCK_KEYS, F.coalesce("entry", F.lit(_SMALLEST)).alias("entry"),
+        F.lead("block").over(Window.partitionBy("none", "key").orderBy("block")).isNull().alias("last"),
+    )
+    return dealt.join(entries, _BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS, "order").mapInPandas(
+        fire, f"`{key}` {kind}, timer_ms bigint, readings bigint"
+    )

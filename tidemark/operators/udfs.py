@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 
+#: A task of an aggregate hands its accumulators on when it has more than so many.
+MAX_OPEN_KEYS = 100_000
+
+
 def _callable_of(fn: Any, method: str) -> Callable:
     """A lambda or plain function as is; an object through its ``method``."""
     if hasattr(fn, method):
@@ -150,9 +154,9 @@ def aggregate_udf(
 
     Each task folds its rows into one accumulator per key (``mapInPandas``);
     only accumulators cross the shuffle, hash-partitioned by key, and each
-    task merges and finishes the partials of its keys (at most one per input
-    task and key). A hot key therefore costs one small row per task, never a
-    large group.
+    task merges the partials of its keys in sorted order, one key at a time. A
+    hot key therefore costs a few small rows per task, never a large group,
+    and neither phase holds more than ``MAX_OPEN_KEYS`` keys and one batch.
     ``acc_schema`` names the accumulator fields; ``result_schema`` the
     fields ``result`` returns (as a tuple).
     """
@@ -165,21 +169,54 @@ def aggregate_udf(
         accs: dict = {}
         for pdf in batches:
             for k, vals in pdf.groupby(key, sort=False, dropna=False)[value]:
+                k = None if _isna(k) else k
                 accs[k] = agg.add(accs.get(k, agg.create()), vals)
-        rows = [(k, *acc) for k, acc in accs.items()]
-        yield pd.DataFrame.from_records(rows, columns=[key, *acc_names])
+            if len(accs) > MAX_OPEN_KEYS:
+                yield pd.DataFrame.from_records([(k, *acc) for k, acc in accs.items()], columns=[key, *acc_names])
+                accs = {}
+        yield pd.DataFrame.from_records([(k, *acc) for k, acc in accs.items()], columns=[key, *acc_names])
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict = {}
+        current, merged = None, None
         for pdf in batches:
-            for rec in pdf[[key, *acc_names]].itertuples(index=False, name=None):
-                k, acc = rec[0], tuple(rec[1:])
-                merged[k] = agg.merge(merged[k], acc) if k in merged else agg.merge(agg.create(), acc)
-        rows = [(k, *agg.result(acc)) for k, acc in merged.items()]
-        yield pd.DataFrame.from_records(rows, columns=[key, *res_names])
+            rows = []
+            for k, *acc in pdf[[key, *acc_names]].itertuples(index=False, name=None):
+                k = None if _isna(k) else k
+                if merged is not None and k != current:
+                    rows.append((current, *agg.result(merged)))
+                    merged = None
+                current, merged = k, agg.merge(agg.create() if merged is None else merged, tuple(acc))
+            yield pd.DataFrame.from_records(rows, columns=[key, *res_names])
+        last = [] if merged is None else [(current, *agg.result(merged))]
+        yield pd.DataFrame.from_records(last, columns=[key, *res_names])
 
     partials = df.select(key, value).mapInPandas(partial, f"{key} {kdt}, {acc_schema}")
-    return partials.repartition(key).mapInPandas(final, f"{key} {kdt}, {result_schema}")
+    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, f"{key} {kdt}, {result_schema}")
+
+
+def fold_udf(
+    df: DataFrame, key: str, order: str, value: str, fn: Callable[[Any, Any], Any], out: str = "folded"
+) -> DataFrame:
+    """Per key, ``fn(result so far, value)`` over the rows in ``order``; every step is a row.
+
+    The first value passes unchanged. ``out`` has the type of ``value``.
+    ``fn`` need not be associative, so a key's rows are folded one after the
+    other in one task, which holds one result and one batch, however many
+    rows the key has. Returns ``key``, ``order`` and ``out``.
+    """
+    schema = df.select(key, order, F.col(value).alias(out)).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, result, started = None, None, False
+        for batch in batches:
+            steps = []
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                result = fn(result, v) if started and k == current else v
+                current, started = k, True
+                steps.append(result)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(steps, batch.column(2).type)], schema.names)
+
+    return df.select(key, order, value).repartition(key).sortWithinPartitions(key, order).mapInArrow(run, schema)
 
 
 class KeyedProcessor(Protocol):

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import is_number
 from tidemark.operators import windows as W
 from tidemark.operators.transforms import co_map, filter_keyword, tokenize, union_all, word_tokens
 from tidemark.session import work_path
-from tidemark.sources.lines import parse_readings, parsed_only
+from tidemark.sources.lines import parse_fields, parse_readings, parsed_only
 from tidemark.sources.outcomes import ACCEPTED, QUARANTINED, read_outcome, write_outcomes
 from tidemark.sources.payloads import decode_payloads
 from tidemark.sources.tables import load_table
@@ -78,15 +79,18 @@ SELECT line_id, CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(tok
 """
 
 
-def windowed_word_count(spark: SparkSession, base_dir: str, size: str = "5 seconds") -> DataFrame:
-    """Word counts per five-second window of the arrival clock."""
-    words = load_table(spark, base_dir, "message_lines").select(
-        "received_at", F.explode(word_tokens("value")).alias("word")
-    )
+def count_words(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Occurrences of each word of ``value`` per window of ``received_at``."""
+    words = lines.select("received_at", F.explode(word_tokens("value")).alias("word"))
     out = W.arrival_window(words, "word", "received_at", {"count": F.count(F.lit(1))}, size)
     return out.select("window_start", "window_end", "word", "count")
 
 
+def windowed_word_count(spark: SparkSession, base_dir: str, size: str = "5 seconds") -> DataFrame:
+    """Word counts per five-second window of the arrival clock."""
+    return count_words(load_table(spark, base_dir, "message_lines"), size)
+
+
 WINDOWED_WORD_COUNT_SQL = r"""
 WITH w AS (SELECT epoch_us(received_at) AS us,
                   unnest(regexp_split_to_array(lower(value), '[^a-z0-9_]+')) AS word
@@ -151,3 +155,37 @@ CO_MAP_HEALTH_SQL = (
     "FROM readings UNION ALL SELECT 'lines', line_id, sensor_id, CAST(NULL AS DOUBLE), 'healthy' FROM ("
     + SENSOR_LINE_INGEST_SQL + ")"
 )
+
+
+def unify_readings(spark: SparkSession, base_dir: str, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Bring typed readings, raw lines and device messages into one table without copies.
+
+    Returns the merged readings (sensor_id, ts_ms, temperature) and the
+    unusable lines and messages (feed, id, reason), read back from two new
+    folders under ``out_path``. Readings without a temperature are in neither.
+    """
+    entry = ["sensor_id", "ts_ms", "temperature"]
+    lines = parse_readings(load_table(spark, base_dir, "sensor_lines")).select(
+        F.lit("sensor_lines").alias("feed"), F.col("line_id").alias("id"), *entry, "reason"
+    )
+    messages = decode_payloads(load_table(spark, base_dir, "payloads")).withColumn("line", parse_fields("text")).select(
+        F.lit("payloads").alias("feed"), F.col("payload_id").alias("id"), *(f"line.{c}" for c in entry),
+        F.coalesce("reason", "line.reason").alias("reason"),
+    )
+    raw = union_all(lines, messages)
+    merged, unusable = f"{out_path}/readings", f"{out_path}/quarantine"
+    raw.where("reason is not null").select("feed", "id", "reason").write.parquet(unusable)
+    usable = union_all(load_table(spark, base_dir, "readings").select(*entry), raw.where("reason is null").select(*entry))
+    usable.where(is_number("temperature")).distinct().write.parquet(merged)
+    return spark.read.parquet(merged), spark.read.parquet(unusable)
+
+
+def unified_reading_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of readings and lowest, highest and mean temperature per sensor and UTC day over all feeds."""
+    merged, _ = unify_readings(spark, base_dir, work_path(spark, "unified-readings"))
+    # Rounded down without leaving 64 bits, whatever time a raw line claims.
+    day = F.expr("ts_ms div 86400000 - if(ts_ms % 86400000 < 0, 1, 0)")
+    return merged.groupBy("sensor_id", day.alias("epoch_day")).agg(
+        F.count("*").alias("readings"), F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("mean_temperature"),
+    )

@@ -3,6 +3,8 @@ set-up and tear-down, a mergeable aggregate and a keyed processor."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,6 +117,27 @@ FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature) GROUP BY
 """
 
 
+def smoothed(so_far: float, temperature: float) -> float:
+    """Exponential smoothing: a new reading counts for a fifth."""
+    return 0.8 * so_far + 0.2 * temperature
+
+
+def running_fold(
+    spark: SparkSession, base_dir: str, fold: Callable[[float, float], float] = smoothed
+) -> DataFrame:
+    """Each sensor's temperatures folded in arrival order by a user function, every step."""
+    rows = load_table(spark, base_dir, "readings").where(is_number("temperature"))
+    return U.fold_udf(rows, "sensor_id", "seq", "temperature", fold, "smoothed").select("seq", "sensor_id", "smoothed")
+
+
+RUNNING_FOLD_SQL = """
+SELECT seq, sensor_id,
+       list_reduce(list(temperature) OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING),
+                   lambda a, t: 0.8 * a + 0.2 * t) AS smoothed
+FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+"""
+
+
 class FraudProcessor:
     """Keyed fraud logic with a flag and clean-up timers.
 

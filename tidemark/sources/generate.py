@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, keyed_prefix
 
-# Sensor tables up to this many rows are broadcast to the tick ranges.
-MAX_BROADCAST_SENSORS = 1_000_000
+#: Ticks of a sensor that are made in one place.
+RUN = 10_000
 
 _MASK53 = (1 << 53) - 1
 
@@ -47,20 +47,16 @@ def generate_readings(
 ) -> DataFrame:
     """One row per sensor in ``sensors`` (column ``sensor_id``) and tick.
 
-    Rows are laid out by ``spark.range`` over sensors x ticks, so the work is
-    spread evenly; the random walk is a running sum per sensor in tick order.
+    Each sensor's ticks are dealt out in runs of ``RUN``, so the work is spread
+    evenly; the random walk is a running sum per sensor in tick order.
     Output: sensor_id, tick, ts_ms, temperature.
     """
-    spark = sensors.sparkSession
     ids = sensors.select("sensor_id").where(F.col("sensor_id").isNotNull()).distinct()
-    n_sensors = ids.count()
-    indexed = ids.withColumn("__sidx", F.row_number().over(Window.orderBy("sensor_id")) - 1)
-    if n_sensors <= MAX_BROADCAST_SENSORS:
-        indexed = F.broadcast(indexed)
-    grid = spark.range(0, n_sensors * ticks).select(
-        (F.col("id") / ticks).cast("long").alias("__sidx"), (F.col("id") % ticks).alias("tick")
+    runs = ids.select("sensor_id", F.explode(F.sequence(F.lit(0), F.lit((ticks - 1) // RUN))).alias("run"))
+    first = F.col("run").cast("long") * F.lit(RUN)
+    rows = runs.repartition("sensor_id", "run").select(
+        "sensor_id", F.explode(F.sequence(first, F.least(first + F.lit(RUN - 1), F.lit(ticks - 1).cast("long")))).alias("tick")
     )
-    rows = grid.join(indexed, "__sidx").drop("__sidx")
     z = hashed_normal(F.lit(seed), F.col("sensor_id"), F.col("tick"))
     step = F.when(F.col("tick") == 0, F.lit(start_mean) + F.lit(start_sd) * z).otherwise(F.lit(step_sd) * z)
     walked = keyed_prefix(

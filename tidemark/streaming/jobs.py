@@ -18,6 +18,7 @@ from tidemark.functions.time import is_number, ms_to_timestamp, to_ms
 from tidemark.operators.joins import rules_in_force
 from tidemark.plans.equipment import SINK_COLUMNS
 from tidemark.plans.gates import GATE_SCHEMA, in_out_pairs
+from tidemark.plans.text import count_words
 from tidemark.sources.csv_days import read_day_stream
 from tidemark.sources.jdbc import upsert_jdbc
 from tidemark.sources.lines import parse_readings
@@ -95,6 +96,84 @@ def count_window_stream(
     return start_batches_once(out, out_path, checkpoint)
 
 
+def sliding_count_window_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, size: int = 5, slide: int = 3,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The sum of a sensor's last ``size`` readings each time ``slide`` more have arrived."""
+    rows = _readings_stream(spark, source, files_per_trigger).where(is_number("temperature"))
+    out = rows.select("seq", "sensor_id", "ts_ms", "temperature").groupBy("sensor_id").transformWithStateInPandas(
+        P.SlidingCountWindowProcessor("sensor_id", "seq", "ts_ms", "temperature", size, slide),
+        "sensor_id string, fire_seq long, temperature_sum double, readings long, last_ts_ms long", "Append", "None",
+    )
+    return start_batches_once(out, out_path, checkpoint)
+
+
+def exceedance_batch_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, threshold: float = 1.8, n: int = 3,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """A sensor's readings above ``threshold``, handed over as a list each time ``n`` have come together."""
+    above = is_number("temperature") & (F.col("temperature") > threshold)
+    rows = _readings_stream(spark, source, files_per_trigger).where(above)
+    entry = ("seq", "ts_ms", "temperature")
+    out = rows.select("sensor_id", *entry).groupBy("sensor_id").transformWithStateInPandas(
+        P.BatchingProcessor("sensor_id", *entry, n),
+        "sensor_id string, batch_no long, seq array<long>, ts_ms array<long>, temperature array<double>", "Append", "None",
+    )
+    return start_batches_once(
+        out.select("sensor_id", "batch_no", F.arrays_zip(*entry).alias("readings")), out_path, checkpoint
+    )
+
+
+def recent_history_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, ttl: int | str = "4 seconds",
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """For every reading, its sensor's readings of the last ``ttl`` of the arrival clock, which never goes back."""
+    clock = F.coalesce(F.unix_micros("received_at"), F.lit(-(2**63)))
+    rows = _readings_stream(spark, source, files_per_trigger).select("seq", "sensor_id", clock.alias("clock"))
+    out = rows.groupBy("sensor_id").transformWithStateInPandas(
+        P.RecentHistoryProcessor("sensor_id", "seq", "clock", to_ms(ttl) * 1000),
+        "seq long, sensor_id string, history array<long>", "Append", "None",
+    )
+    return start_batches_once(out, out_path, checkpoint)
+
+
+#: What ``recent_history_stream`` has written once all readings have come.
+RECENT_HISTORY_STREAM_SQL = """
+WITH c AS (SELECT seq, sensor_id, max(epoch_us(received_at)) OVER (PARTITION BY sensor_id ORDER BY seq) AS clock
+           FROM readings)
+SELECT seq, sensor_id,
+       list_sort(list_filter(list(seq) OVER (PARTITION BY sensor_id ORDER BY clock
+                                             RANGE BETWEEN 3999999 PRECEDING AND CURRENT ROW),
+                             lambda q: q <= seq)) AS history
+FROM c
+"""
+
+
+def word_count_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, size: str = "5 seconds",
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Words of arriving lines per window of their arrival; see ``word_counts_of`` for the totals.
+
+    Each micro-batch writes its own counts under its batch id, so lines may
+    come in any order, nothing is counted twice and no state is kept.
+    """
+    lines = read_parquet_stream(spark, source, SCHEMAS["message_lines"], files_per_trigger)
+    write = batch_writer(out_path)
+    counted = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write(count_words(batch, size), batch_id)
+    )
+    return counted.trigger(availableNow=True).start()
+
+
+def word_counts_of(batches: DataFrame) -> DataFrame:
+    """One row per window and word from what ``word_count_stream`` wrote."""
+    return batches.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+
+
 def running_concat_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str,
     files_per_trigger: int | None = None, available_now: bool = True,
@@ -190,43 +269,55 @@ def match_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def rules_to_table(spark: SparkSession, rules_source: str, rules_table: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Copy a stream of pattern rules into a table the matcher reads each batch."""
-    rules = read_parquet_stream(spark, rules_source, SCHEMAS["action_rules"])
-    return start_file_sink(rules, rules_table, checkpoint, available_now)
-
-
 def action_pattern_stream(
-    spark: SparkSession, actions_source: str, rules_table: str, pairs_path: str, alerts_path: str,
+    spark: SparkSession, actions_source: str, rules_source: str, log_path: str, alerts_path: str,
     checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Match adjacent actions against the rules in force, reading the rule table
-    afresh at every micro-batch, so a rule change takes effect without a restart.
-
-    Every pair is kept in ``pairs_path`` as well; ``reconcile_alerts`` over it
-    gives the same alerts whenever the rules arrived.
+    """Match adjacent actions against the rules in force, both read as streams.
+
+    Rules may arrive before, between or after the actions they apply to, and
+    their folder may appear after the job has started. Pairs of actions and
+    rules are kept in ``log_path``. When a rule arrives, the pairs from its
+    start on are matched again, and what changed is written: new alerts, and
+    those that no longer hold with a null ``rule_id``. ``alerts_of`` reads the
+    alerts that hold.
     """
     pairs = adjacent_pairs_stream(spark, actions_source, files_per_trigger)
-    write_pairs = batch_writer(pairs_path)
-    write_alerts = batch_writer(alerts_path)
+    # Unlike a folder, a pattern need not match anything yet.
+    rules = read_parquet_stream(spark, f"{rules_source}/*.parquet", SCHEMAS["action_rules"])
+    columns, both = pairs.columns, pairs.unionByName(rules, allowMissingColumns=True)
+    log, write_alerts = batch_writer(log_path), batch_writer(alerts_path)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_pairs(batch, batch_id)
-        kept = batch.sparkSession.read.parquet(f"{pairs_path}/batch_id={batch_id}")
-        rules = batch.sparkSession.read.schema(SCHEMAS["action_rules"]).parquet(rules_table)
-        write_alerts(match_rules(kept, rules), batch_id)
+        session, new = batch.sparkSession, F.col("batch_id") == batch_id
+        log(batch, batch_id)
+        logged = session.read.parquet(log_path).where(F.col("batch_id") <= batch_id)
+        known = logged.where("valid_from is not null").select(*rules.columns, "batch_id")
+        pairs = logged.where("second_order is not null").select(*columns, "batch_id")
+        since = known.where(new).agg(F.min("valid_from")).first()[0]
+        if since is None or batch_id == 0:
+            write_alerts(match_rules(pairs.where(new), known.drop("batch_id")), batch_id)
+            return
+        found = match_rules(pairs.where(new | (F.col("second_order") >= since)), known.drop("batch_id"))
+        before = alerts_of(session.read.parquet(alerts_path).where(F.col("batch_id") < batch_id))
+        pair = ["first_action_id", "second_action_id"]
+        gone = before.where(F.col("second_action_id") >= since).join(found, pair, "left_anti")
+        write_alerts(
+            found.join(before, [*pair, "rule_id"], "left_anti").select(*found.columns)
+            .unionByName(gone.withColumn("rule_id", F.lit(None).cast("long"))),
+            batch_id,
+        )
 
-    w = pairs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    w = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     w = w.trigger(availableNow=True) if available_now else w
     return start_with_state(w, spark)
 
 
-def reconcile_alerts(spark: SparkSession, pairs_path: str, rules_table: str) -> DataFrame:
-    """All alerts from every recorded pair and the full rule table."""
-    pairs = spark.read.parquet(pairs_path).drop("batch_id")
-    rules = spark.read.schema(SCHEMAS["action_rules"]).parquet(rules_table)
-    return match_rules(pairs, rules)
+def alerts_of(written: DataFrame) -> DataFrame:
+    """The alerts that hold, from what ``action_pattern_stream`` wrote (with its ``batch_id``)."""
+    names = ["user_id", "rule_id", "first_action_id", "second_action_id", "action1", "action2"]
+    latest = written.groupBy("first_action_id", "second_action_id").agg(F.max_by(F.struct(*names), "batch_id").alias("a"))
+    return latest.select("a.*").where("rule_id is not null")
 
 
 def gate_join_stream(
