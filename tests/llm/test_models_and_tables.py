@@ -53,6 +53,20 @@ def test_classifier_on_held_out_texts(spark, prose, odd_documents, task):
     assert {r["score"] for r in task.score(docs, nothing).collect()} == {0.5}
 
 
+def test_toxicity_knows_other_forms_of_a_word(spark, prose):
+    """The insults are made up; held-out texts have endings that no learned text has."""
+    rows = []
+    for i in range(400):
+        words, label = prose(60).split(), int(i % 4 == 0)
+        if label:
+            words[i % 60] = "Wretch" + (f"ful{i}" if i % 5 else f"ish{i}")
+        rows.append((i, " ".join(words), label))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.col("doc_id") % 5 != 0)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, machine, keep=("doc_id",)).collect()}
+    assert np.mean([(scores[i] >= 0.5) == (y == 1) for i, _, y in rows if i % 5 == 0]) > 0.95
+
+
 def test_quality_filter_keeps_rows_as_they_are(spark, odd_documents):
     nothing = quality.fit(odd_documents.limit(0), spark.createDataFrame([], "doc_id long, quality int"), F.lit(True))
     assert quality.keep_good(odd_documents, nothing, 0.5).exceptAll(odd_documents).count() == 0

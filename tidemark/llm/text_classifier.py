@@ -17,9 +17,10 @@ from tidemark.llm.text_features import features_of, n_features
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a classifier looks at: hashed words, structure statistics, numeric columns."""
+    """What a classifier looks at: hashed words and word beginnings, structure statistics, numeric columns."""
 
     bits: int = 16
+    stems: tuple[int, ...] = ()
     structure: bool = False
     metadata: tuple[str, ...] = ()
 
@@ -32,7 +33,7 @@ class Inputs:
 
     def of(self, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         metadata = tuple(piece.column(f"_meta{i}") for i in range(len(self.metadata)))
-        return features_of(piece.column("_text"), self.bits, self.structure, metadata)
+        return features_of(piece.column("_text"), self.bits, self.structure, metadata, self.stems)
 
 
 def fit(

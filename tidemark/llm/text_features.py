@@ -33,12 +33,13 @@ def _bin(share: np.ndarray) -> np.ndarray:
 
 
 def features_of(
-    column: pa.Array, bits: int, structure: bool = False, metadata: tuple[pa.Array, ...] = ()
+    column: pa.Array, bits: int, structure: bool = False, metadata: tuple[pa.Array, ...] = (), stems: tuple[int, ...] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all texts, and how many each text has (at least one).
 
     A text has the hashed bucket of each distinct word and one constant
-    feature. With ``structure`` it also has one bin of each statistic and of
+    feature. ``stems`` adds the first so many bytes of each longer word, which
+    inflected and compound forms of a word share. With ``structure`` it also has one bin of each statistic and of
     each ``metadata`` number; a null number has no bin.
     """
     data, offsets = text_bytes(column)
@@ -50,6 +51,9 @@ def features_of(
         row * width + (words.hashes >> np.uint64(64 - bits)).astype(np.int64), return_counts=True
     )
     found = [keys, np.arange(rows) * width + (1 << bits)]
+    for n in stems:
+        long = np.flatnonzero(words.end - words.start > n)
+        found.append(np.unique(row[long] * width + (words.stems(data, long, n) >> np.uint64(64 - bits)).astype(np.int64)))
     if structure:
         size = np.maximum(np.diff(offsets), 1)
         kinds = np.frombuffer(data.tobytes().translate(bytes(_KIND)), np.uint8)
@@ -69,5 +73,5 @@ def features_of(
             x = np.asarray(x.to_numpy(zero_copy_only=False), float)
             there = np.isfinite(x)
             found.append((base + i * BINS)[there] + _bin(x[there] / 32768))
-    keys = np.sort(np.concatenate(found))
+    keys = np.unique(np.concatenate(found))
     return keys % width, np.bincount(keys // width, minlength=rows)

@@ -2,6 +2,8 @@
 
 A linear score adds up what each term says alone. The factors also learn what
 pairs of terms say together, such as an insult beside the name of a group.
+Terms are words and word beginnings, so a form of an insult that no labelled
+text has still counts.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from tidemark.llm import text_classifier
 from tidemark.llm.factorization import Machine
 
-INPUTS = text_classifier.Inputs(bits=17)
+INPUTS = text_classifier.Inputs(bits=17, stems=(4, 6))
 
 
 def fit(docs: DataFrame, labels: DataFrame, learnable: Column, label_col: str = "toxic", **bounds) -> Machine:

@@ -80,6 +80,15 @@ class Words:
             h = h * np.uint64(_BASE) + self.hashes[i : i + n]
         return mix(h)
 
+    def stems(self, data: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+        """Hashes of the first ``n`` bytes of the words ``at``; ``data`` has the bytes of the texts."""
+        h = np.full(len(at), n, np.uint64)
+        for i in range(n):
+            byte = data[self.start[at] + i]
+            upper = (byte >= ord("A")) & (byte <= ord("Z"))
+            h = h * np.uint64(_BASE) + byte + upper * np.uint64(32)
+        return mix(h)
+
 
 def _blocks(data: np.ndarray):
     """Byte ranges that end after a separator, about ``_BLOCK`` bytes each."""
