@@ -444,13 +444,10 @@ def fraud_alert_stream(
 ) -> StreamingQuery:
     """Fraud alerts over a transaction stream keyed by account.
 
-    Re-sent copies are dropped by txn_id within the stream's state, and
-    alerts land in a batch-keyed table, once per txn_id across restarts.
+    Re-sent copies repeat a txn_id that their account has passed, so its
+    greatest one is all the state they need. Alerts land in a batch-keyed table, once per txn_id across restarts.
     """
-    rows = (
-        read_parquet_stream(spark, source, SCHEMAS["transactions"], files_per_trigger)
-        .dropDuplicates(["txn_id"])
-    )
+    rows = read_parquet_stream(spark, source, SCHEMAS["transactions"], files_per_trigger)
     alerts = rows.groupBy("account_id").transformWithStateInPandas(
         P.FraudAlertProcessor("account_id", "txn_id", "ts_ms", "amount", small, large, to_ms(within)),
         "account_id long, txn_id long, small_order long, amount double, ts_ms long", "Append", "None",
