@@ -37,8 +37,8 @@ from tidemark.llm.words import BETWEEN_SPACES, words_of
 from tidemark.session import work_path
 
 SHINGLE = 5
-#: 20 bands of 6 registers miss a pair at similarity 0.85 once in 13,000, at 0.9 once in 4 million.
-BANDS, ROWS = 20, 6
+#: 24 bands of 5 registers miss a pair at similarity 0.8 once in 13,000, at 0.85 once in a million.
+BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 #: Base and rate of the registers' logarithmic scale.
 _BASE, _RATE = 1.001, 20.0
@@ -225,7 +225,7 @@ def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a binary, b binary")
 
 
-def grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """One row per document: ``id``, ``h1``, ``h2``, ``n``, ``root`` and ``component``.
 
     ``root`` names the group of a document, null if it has no words.
@@ -307,7 +307,7 @@ def grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per
     )
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when their sets share at least ``percent`` of their
@@ -323,7 +323,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``docs``, with all their columns, without all but one document of each group.
 
     The one with the smallest id stays. Documents without words stay. Rows

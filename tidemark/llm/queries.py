@@ -59,7 +59,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
-    return near_duplicates.near_duplicates(_read(spark, base_dir, "documents"))
+    return near_duplicates.near_duplicates(_read(spark, base_dir, "documents"), percent=85)
 
 
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
