@@ -69,7 +69,9 @@ class Words:
         n = max(len(self.hashes) - k + 1, 0)
         inside = np.ones(n + k, bool)
         for i in range(1, k):
-            inside[np.clip(self.first[1:] - i, 0, n + k - 1)] = False
+            # Texts without words can end before the first word.
+            at = self.first[1:] - i
+            inside[at[at >= 0]] = False
         return inside[:n]
 
     def runs(self, k: int) -> np.ndarray:
