@@ -17,6 +17,11 @@ Short tokens say little, long ones a lot, and there are far more short ones.
 So the cut-off on p is set per length class by the Benjamini-Hochberg rule
 over all tokens of the corpus: in each class at most ``false_share`` of what
 is reported is expected to be text.
+
+Tokens without digits have classes of their own, as ordinary long words are
+among them. So are names in program code, whose capitals make them look more
+random than prose does. How often text gets a small p is therefore read from
+the corpus in these classes: among much code, only clearer cases count.
 """
 
 from __future__ import annotations
@@ -45,7 +50,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _MIN_ASSIGNED = 12
 
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Encodings by their alphabets, the narrowest first.
 _ALPHABETS = (
     "0123456789abcdef",
@@ -126,8 +131,11 @@ def text_p_value(token: str) -> float | None:
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
-def _length_class(n: int) -> int:
-    return min(n, 1023).bit_length() * 2 + (n >> max(n.bit_length() - 2, 0) & 1)
+def _token_class(token: str) -> int:
+    """Tokens of similar length; negative for those without digits."""
+    n = len(token)
+    length = min(n, 1023).bit_length() * 2 + (n >> max(n.bit_length() - 2, 0) & 1)
+    return length if any(c.isdigit() for c in token) else -length
 
 
 def _step(p: float) -> int:
@@ -147,15 +155,30 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """Start, end, length class and step of p of each token that could be random."""
+    """Start, end, class and step of p of each token that could be random."""
     for m in _TOKEN.finditer(text):
         p = text_p_value(m.group())
         if p is not None:
-            yield m.start(), m.end(), _length_class(m.end() - m.start()), _step(p)
+            yield m.start(), m.end(), _token_class(m.group()), _step(p)
+
+
+def _fall(steps: dict[int, int]) -> float:
+    """The power of p that tells how often text in a class gets a value below p; 1 if it is like prose.
+
+    Random tokens hardly have a p above 0.001, so the share of those above it
+    that are below 0.1 shows the text. Ten tokens of prose are added, so that
+    a few tokens don't decide.
+    """
+    high = sum(n for s, n in steps.items() if s < 3 * _STEPS)
+    low = sum(n for s, n in steps.items() if _STEPS <= s < 3 * _STEPS)
+    share = (low + 1) / (high + 10)
+    # With y = 0.1 ** power, the share is (y - y ** 3) / (1 - y ** 3).
+    y = (math.sqrt(1 + 4 * share / (1 - share)) - 1) / 2
+    return min(1.0, max(0.0, -math.log10(y)))
 
 
 def cut_offs(docs: DataFrame, text_col: str = "text", false_share: float = 0.01) -> dict[int, int]:
-    """For each length class, the step of p from which tokens count as secrets.
+    """For each class of tokens, the step of p from which tokens count as secrets.
 
     Counts the tokens of all documents by class and step; only that table of
     fixed size comes to the driver. A class in which no step is safe is absent.
@@ -177,13 +200,17 @@ def cut_offs(docs: DataFrame, text_col: str = "text", false_share: float = 0.01)
         .groupBy("class", "step").agg(F.sum("n").alias("n")).collect()
     )
     found: dict[int, int] = {}
-    for length in {r["class"] for r in rows}:
-        steps = {r["step"]: r["n"] for r in rows if r["class"] == length}
+    power = 1.0
+    # From short to long: what makes short names look random does so even more in long ones.
+    for kind in sorted({r["class"] for r in rows}, key=abs):
+        steps = {r["step"]: r["n"] for r in rows if r["class"] == kind}
         total, above = sum(steps.values()), 0
+        if kind < 0:
+            power = min(power, _fall(steps))
         for step in sorted(steps, reverse=True):
             above += steps[step]
-            if total * 10 ** (-step / _STEPS) <= false_share * above:
-                found[length] = step
+            if total * 10 ** (-step * (power if kind < 0 else 1) / _STEPS) <= false_share * above:
+                found[kind] = step
     return found
 
 
