@@ -444,8 +444,10 @@ def fraud_alert_stream(
 ) -> StreamingQuery:
     """Fraud alerts over a transaction stream keyed by account.
 
-    Re-sent copies repeat a txn_id that their account has passed, so its
-    greatest one is all the state they need. Alerts land in a batch-keyed table, once per txn_id across restarts.
+    An account's transactions must arrive in txn_id order across micro-batches.
+    Re-sent copies then repeat a txn_id that their account has passed, so its
+    greatest one is all the state they need. A new transaction that arrives
+    after a batch with a higher txn_id is dropped like a copy. Alerts land in a batch-keyed table, once per txn_id across restarts.
     """
     rows = read_parquet_stream(spark, source, SCHEMAS["transactions"], files_per_trigger)
     alerts = rows.groupBy("account_id").transformWithStateInPandas(
