@@ -8,7 +8,6 @@ n-grams and sums them per text in numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import pieces
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 18
 
 
@@ -47,7 +45,9 @@ def _gram_buckets(texts: list[str], max_n: int, buckets: int) -> tuple[list[np.n
         bucket = np.full(len(codes), buckets, np.int64)
         bucket[: len(h)] = (h >> np.uint64(20)) % np.uint64(buckets)
         for i in range(1, n):
-            bucket[np.maximum(ends - i, 0)] = buckets
+            # Texts without characters can end before the first one.
+            at = ends - i
+            bucket[at[at >= 0]] = buckets
         out.append(bucket)
     return out, np.concatenate([[0], ends[:-1]]).astype(np.int64)
 
@@ -123,7 +123,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
     """The columns ``keep``, then ``lang_pred`` and ``score`` for every row.
 
     ``score`` is the probability that the model gives its choice. A null text,
-    a text without a letter, and any text under a model that knows no language
+    a text without a letter (numerals such as ½ are none), and any text under a model that knows no language
     are ``und`` with score 0. Equal probabilities go to the first language by
     name. Other columns are ignored, whatever their names.
     """
@@ -134,7 +134,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
         names = np.array([*m.languages, UNDETERMINED], object)
         for piece in pieces(batches, "_text", _PIECE):
             texts = _lowered(piece.column("_text"))
-            known = np.array([bool(m.languages and _LETTER.search(t)) for t in texts])
+            known = np.array([bool(m.languages) and any(map(str.isalpha, t)) for t in texts])
             choice = np.full(len(texts), len(m.languages))
             top = np.zeros(len(texts))
             if known.any():

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    decontamination, language_id, mixing, near_duplicates, quality, secret_scan, token_counts, toxicity, vector_search, warc,
+    decontamination, embedding_duplicates, language_id, mixing, near_duplicates, quality, secret_scan, token_counts,
+    toxicity, vector_codes, vector_search, warc,
 )
 from tidemark.session import work_path
 from tidemark.sources.tables import table_path
@@ -86,7 +87,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from labels of the four fifths that are not held out."""
     docs, held_out = _read(spark, base_dir, "documents"), _remainder("doc_id", 5) == 0
     machine = toxicity.fit(docs, _read(spark, base_dir, "labels"), ~held_out)
-    marked = docs.select("*", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     return _scored(toxicity.score(marked, machine, keep=("doc_id", "held_out")), 0.5)
 
 
@@ -94,5 +95,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is good, learned from labels of the four fifths that are not held out."""
     docs, held_out = _read(spark, base_dir, "documents"), _remainder("doc_id", 5) == 0
     machine = quality.fit(docs, _read(spark, base_dir, "labels"), ~held_out)
-    marked = docs.select("*", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    marked = docs.select("doc_id", "text", "n_chars", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     return _scored(quality.score(marked, machine, keep=("doc_id", "held_out")), 0.3)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings that links of a cosine of at least 0.95 join."""
+    return embedding_duplicates.near_duplicates(_read(spark, base_dir, "embeddings"), 0.95)
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as a code of eight codebook entries, with what the code loses."""
+    return vector_codes.compress(_read(spark, base_dir, "embeddings"))

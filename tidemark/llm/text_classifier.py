@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,12 +28,21 @@ class Inputs:
     def size(self) -> int:
         return n_features(self.bits, len(self.metadata))
 
-    def columns(self, text_col: str) -> list[Column]:
-        return [F.col(text_col).alias("_text"), *(F.col(c).cast("double").alias(f"_meta{i}") for i, c in enumerate(self.metadata))]
+    def columns(self, text_col: str, text: str = "_text") -> list[Column]:
+        """The text, named ``text``, and the metadata under names that begin with it."""
+        return [F.col(text_col).alias(text), *(F.col(c).cast("double").alias(f"{text}{i}") for i, c in enumerate(self.metadata))]
 
-    def of(self, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        metadata = tuple(piece.column(f"_meta{i}") for i in range(len(self.metadata)))
-        return features_of(piece.column("_text"), self.bits, self.structure, metadata, self.stems)
+    def of(self, piece: pa.RecordBatch, text: str = "_text") -> tuple[np.ndarray, np.ndarray]:
+        metadata = tuple(piece.column(f"{text}{i}") for i in range(len(self.metadata)))
+        return features_of(piece.column(text), self.bits, self.structure, metadata, self.stems)
+
+
+def _free_name(names: Sequence[str]) -> str:
+    """A name that none of ``names`` begins with, in either case."""
+    name = "_text"
+    while any(n.lower().startswith(name) for n in names):
+        name = f"_{name}"
+    return name
 
 
 def fit(
@@ -89,28 +98,33 @@ def score(
     A null text scores as an empty one. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
+    text = _free_name(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "_text"):
-            p = factorization.probability(shared.value.log_odds(*inputs.of(piece)))
+        for piece in pieces(batches, text):
+            p = factorization.probability(shared.value.log_odds(*inputs.of(piece, text)))
             yield pa.record_batch([*(piece.column(c) for c in keep), pa.array(p)], [*keep, "score"])
 
     kept = docs.select(*keep)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "score double"])
-    return docs.select(*keep, *inputs.columns(text_col)).mapInArrow(run, schema)
+    return docs.select(*keep, *inputs.columns(text_col, text)).mapInArrow(run, schema)
 
 
 def at_least(
     docs: DataFrame, machine: factorization.Machine, inputs: Inputs, threshold: float, text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose score reaches ``threshold``."""
+    """The rows of ``docs``, with all their columns, whose score reaches ``threshold``.
+
+    A null text scores as an empty one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
     names = docs.columns
+    text = _free_name(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "_text"):
-            keep = factorization.probability(shared.value.log_odds(*inputs.of(piece))) >= threshold
+        for piece in pieces(batches, text):
+            keep = factorization.probability(shared.value.log_odds(*inputs.of(piece, text))) >= threshold
             columns = [piece.column(i) for i in range(len(names))]
             yield pa.record_batch(columns, names).filter(pa.array(keep))
 
-    return docs.select("*", *inputs.columns(text_col)).mapInArrow(run, docs.schema)
+    return docs.select("*", *inputs.columns(text_col, text)).mapInArrow(run, docs.schema)

@@ -7,7 +7,8 @@ query group and cell is searched with two cover trees at once: a pair of nodes
 is skipped when the centres and covering radii show that no query of the one
 can beat its k-th best score with a vector of the other.
 
-Components are integers, so scores are exact in double precision.
+Components and scores are 64-bit integers. Bounds are computed in double
+precision with room for its error.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ _LEAF = 64
 MAX_PIVOTS = 1024
 #: About so many vectors of a cell, and so many queries, meet in one task.
 CELL_ROWS, QUERY_ROWS = 4096, 8192
+#: Stands for no score.
+_NONE = np.iinfo(np.int64).min
+#: Room for rounding, as a share of the product of two norms.
+_SLACK = 1e-7
 
 
 @dataclass
@@ -86,23 +91,35 @@ def cover_tree(vectors: np.ndarray) -> Ball:
     return root
 
 
+def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Exact inner products of integer rows; one beyond 64 bits becomes the nearest number above ``_NONE``."""
+    most = float(np.abs(queries).max()) * float(np.abs(data).max()) * queries.shape[1]
+    if most < 2.0**53:
+        return (queries.astype(float) @ data.T.astype(float)).astype(np.int64)
+    if most < 2.0**62:
+        return queries @ data.T
+    exact = queries.astype(object) @ data.T.astype(object)
+    return np.clip(exact, _NONE + 1, np.iinfo(np.int64).max).astype(np.int64)
+
+
 def search(
     queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` ids and scores of every query, by falling score and then id.
 
-    Only scores of at least the query's ``floor`` count; the rest are -inf. A
-    query never meets its own id.
+    Only scores of at least the query's ``floor`` count; the rest are the
+    lowest integer. A query never meets its own id.
     """
-    best = np.full((len(queries), k), -np.inf)
+    best = np.full((len(queries), k), _NONE)
     ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    worst = floor.astype(float)
-    pending = [(cover_tree(queries), cover_tree(data))]
+    # No number between 2^62 and the greatest integer is needed as a bar.
+    worst = np.clip(np.floor(floor), -(2.0**63), 2.0**62).astype(np.int64)
+    pending = [(cover_tree(queries.astype(float)), cover_tree(data.astype(float)))]
     while pending:
         q, d = pending.pop()
         norm_q, norm_d = np.linalg.norm(q.centre), np.linalg.norm(d.centre)
         ceiling = q.centre @ d.centre + q.radius * norm_d + d.radius * norm_q + q.radius * d.radius
-        if ceiling * (1 + 1e-9) + 1e-3 < worst[q.points].min():
+        if ceiling + _SLACK * (norm_q + q.radius) * (norm_d + d.radius) + 1e-3 < worst[q.points].min():
             continue
         if q.children and (q.radius >= d.radius or not d.children):
             pending += [(child, d) for child in q.children]
@@ -110,23 +127,23 @@ def search(
             # The last goes first: the most promising child raises the bar for the others.
             pending += [(q, c) for c in sorted(d.children, key=lambda c: q.centre @ c.centre)]
         else:
-            scores = queries[q.points] @ data[d.points].T
-            scores[query_ids[q.points][:, None] == data_ids[d.points]] = -np.inf
-            scores[scores < worst[q.points][:, None]] = -np.inf
-            rows = np.flatnonzero(scores.max(1) > -np.inf)
+            scores = _scores(queries[q.points], data[d.points])
+            scores[query_ids[q.points][:, None] == data_ids[d.points]] = _NONE
+            scores[scores < worst[q.points][:, None]] = _NONE
+            rows = np.flatnonzero(scores.max(1) > _NONE)
             if not len(rows):
                 continue
             at = q.points[rows]
             s = np.hstack([best[at], scores[rows]])
             i = np.hstack([ids[at], np.broadcast_to(data_ids[d.points], (len(rows), len(d.points)))])
-            order = np.lexsort((i, -s), axis=1)[:, :k]
+            order = np.lexsort((i, ~s), axis=1)[:, :k]
             best[at], ids[at] = np.take_along_axis(s, order, 1), np.take_along_axis(i, order, 1)
             worst[at] = np.maximum(worst[at], best[at, -1])
     return ids, best
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.int32).reshape(-1, width).astype(float)
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(-1, width)
 
 
 def top_k(
@@ -140,6 +157,8 @@ def top_k(
     is null or not finite. Shorter vectors count as padded with zeros. An id
     is never its own result. A repeated query row gives its results once; a
     repeated row is a result as often as it occurs. Other columns are ignored.
+    Scaled components are exact up to 2^62 and cut to that beyond; a score that
+    no 64-bit number holds becomes the nearest one that does.
     """
     spark = vectors.sparkSession
     usable = F.col("id").isNotNull() & F.coalesce(
@@ -156,8 +175,9 @@ def top_k(
     def integers(batch: pa.RecordBatch) -> np.ndarray:
         column = batch.column("vector")
         sizes = column.value_lengths().to_numpy()
-        out = np.zeros((len(column), width), np.int32)
-        out[np.arange(width) < sizes[:, None]] = np.floor(column.flatten().to_numpy() * scale)
+        out = np.zeros((len(column), width), np.int64)
+        with np.errstate(over="ignore"):
+            out[np.arange(width) < sizes[:, None]] = np.clip(np.floor(column.flatten().to_numpy() * scale), -(2.0**62), 2.0**62)
         return out
 
     picked = rows.orderBy(F.xxhash64("id", "vector"), "id").limit(n_pivots).select("id", "vector").toArrow()
@@ -173,6 +193,7 @@ def top_k(
             cell = apart.argmin(1)
             products[batch.column("id").to_numpy()[:, None] == pivot_ids] = -np.inf
             floor = np.sort(products, 1)[:, -k] if len(pivots) >= k else np.full(len(v), -np.inf)
+            floor = floor - _SLACK * np.linalg.norm(x, axis=1) * np.linalg.norm(pivots, axis=1).max()
             yield pa.record_batch(
                 [batch.column("id"), batch.column("is_query"), binary_rows(v), pa.array(cell), pa.array(apart.min(1)), pa.array(floor)],
                 ["id", "is_query", "vector", "cell", "apart", "floor"],
@@ -193,9 +214,10 @@ def top_k(
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query once for every part of every cell that can hold one of its results."""
         for batch in batches:
-            x, floor = _matrix(batch.column("vector"), width), batch.column("floor").to_numpy()
-            ceiling = x @ pivots[cell_ids].T + np.linalg.norm(x, axis=1)[:, None] * radius
-            row, cell = np.nonzero(ceiling * (1 + 1e-9) + 1e-3 >= floor[:, None])
+            x, floor = _matrix(batch.column("vector"), width).astype(float), batch.column("floor").to_numpy()
+            norm, centres = np.linalg.norm(x, axis=1)[:, None], pivots[cell_ids]
+            ceiling = x @ centres.T + norm * (radius + _SLACK * (np.linalg.norm(centres, axis=1) + radius))
+            row, cell = np.nonzero(ceiling + 1e-3 >= floor[:, None])
             times = salts[cell]
             part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             row, cell = np.repeat(row, times), np.repeat(cell, times)
@@ -223,9 +245,9 @@ def top_k(
             _matrix(q["vector"], width), q["id"].to_numpy(), q["floor"].to_numpy(),
             _matrix(d["vector"], width), d["id"].to_numpy(), k,
         )
-        row, rank = np.nonzero(best > -np.inf)
+        row, rank = np.nonzero(best > _NONE)
         return pa.table(
-            [q["id"].take(pa.array(row)), q["vector"].take(pa.array(row)), pa.array(ids[row, rank]), pa.array(best[row, rank].astype(np.int64))],
+            [q["id"].take(pa.array(row)), q["vector"].take(pa.array(row)), pa.array(ids[row, rank]), pa.array(best[row, rank])],
             names,
         )
 
