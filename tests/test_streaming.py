@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from models import periodic_count_model
+from streams import write_files
 from tidemark.operators import alerts as A
 from tidemark.operators import lateness as L
 from tidemark.operators import running as R
@@ -32,20 +33,6 @@ from tidemark.streaming.io import await_done, read_batches
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
-def write_files(spark, rows, schema, root, per_file):
-    """One Parquet file per chunk of ``per_file`` rows, oldest first."""
-    os.makedirs(root, exist_ok=True)
-    base = time.time() - 10_000
-    for i in range(0, len(rows), per_file):
-        d = f"{root}_stage/chunk{i:06d}"
-        spark.createDataFrame(rows[i:i + per_file], schema).coalesce(1).write.parquet(d)
-        for f in glob.glob(f"{d}/part-*"):
-            target = f"{root}/part-{i:06d}.parquet"
-            os.rename(f, target)
-            os.utime(target, (base + i, base + i))
-    return root
-
-
 def _readings(n=300, seed=3):
     rnd = random.Random(seed)
     rows, seq, t = [], 0, 1_000_000

@@ -135,6 +135,21 @@ def test_unified_readings_equal_a_plain_merge(spark, tmp_path):
     assert days == {("S", 0): 1, ("s", 0): 1, ("s", 1): 1, ("t", -1): 1, ("u", -(2**63) // 86400000): 1}
 
 
+class SmallThenLarge:
+    """Alerts on a large amount right after a small one, unless a timer of any small one lies between."""
+
+    def process(self, key, row, state, timers):
+        small, amount = state.pop("small", None), row["amount"] or 20.0
+        if amount < 1:
+            state["small"] = row["txn_id"]
+            timers.add(row["ts_ms"] + 60_000)
+        return [(key, row["txn_id"], small, amount, row["ts_ms"])] if small and amount > 500 else []
+
+    def on_timer(self, key, when, state, timers):
+        state.clear()
+        return []
+
+
 def test_keyed_process_equals_stale_timer_rule_on_ordered_clock(spark, tmp_path):
     rnd = random.Random(3)
     rows, t = [], 1_000_000
@@ -144,7 +159,9 @@ def test_keyed_process_equals_stale_timer_rule_on_ordered_clock(spark, tmp_path)
     base = str(tmp_path)
     spark.createDataFrame(rows, "txn_id long, account_id long, ts_ms long, amount double") \
         .write.parquet(f"{base}/transactions.parquet")
-    a = sorted(tuple(r) for r in uf.keyed_process(spark, base).collect())
+    schema = "account_id bigint, txn_id bigint, small_txn_id bigint, amount double, ts_ms bigint"
+    df = spark.read.parquet(f"{base}/transactions.parquet")
+    a = sorted(tuple(r) for r in U.keyed_process(df, "account_id", "txn_id", "ts_ms", SmallThenLarge, schema).collect())
     b = sorted(tuple(r) for r in fraud_alert_stale_timers(spark, base).collect())
     assert a == b and len(a) > 0
 

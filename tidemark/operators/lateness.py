@@ -9,21 +9,19 @@ window over the full input).
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import to_ms
-from tidemark.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, keyed_prefix, plan_blocks
+from tidemark.operators.scan import BLOCKS_PER_CORE, DEFAULT_ROWS_PER_BLOCK, Prefix, keyed_prefix, plan_blocks
 from tidemark.operators.windows import explode_windows
 
-# So many sources are scanned at once, with a column for each.
-SOURCES_AT_ONCE = 200
-
-
 def with_watermark(
     df: DataFrame, order: str, time_ms: str, delay: int | str = 0, out: str = "watermark_ms",
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
@@ -47,46 +45,117 @@ def lateness_audit(
     )
 
 
+def _lowest_by_block(spans: DataFrame, blocks: DataFrame, levels: int) -> DataFrame:
+    """For each of ``blocks`` the lowest ``mark`` of the ``spans`` that cover it, as ``floor``.
+
+    A span reaches from block ``first`` to ``last``. It is cut into aligned
+    runs of 1, 2, 4, ... blocks, at most two of each length, and a block looks
+    up the run of each length that it lies in. So neither a long span nor a
+    block costs more than ``levels`` rows.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
+    cut = spans.select("mark", "first", "last", level).withColumns({
+        "low": F.expr("shiftright(first + shiftleft(1L, level) - 1, level)"),
+        "high": F.expr("shiftright(last + 1, level) - 1"),
+    }).where("low <= high")
+    ends = F.array(F.when(F.col("low") % 2 == 1, F.col("low")), F.when(F.col("high") % 2 == 0, F.col("high")))
+    runs = cut.select("mark", "level", F.explode(ends).alias("run")).where("run is not null")
+    lowest = runs.groupBy("level", "run").agg(F.min("mark").alias("mark"))
+    asked = blocks.select("block", level).withColumn("run", F.expr("shiftright(block, level)"))
+    return asked.join(lowest, ["level", "run"]).groupBy("block").agg(F.min("mark").alias("floor"))
+
+
+def _hold_back(rows: pa.Table, source: str, order: str, time_ms: str) -> tuple[list, list]:
+    """For each row of a block, in order, the lowest highest time of all sources before it, and whose it is.
+
+    A heap has the sources of the block by their highest time so far. Of the
+    other sources, none is ever lower than the lowest of all sources at the
+    end of the block, ``floor``, so that one stands for them.
+    """
+    names, times = rows[source].to_pylist(), rows[time_ms].to_pylist()
+    highest = {name: hi for name, hi in zip(names, rows["__before"].to_pylist()) if name is not None}
+
+    def mark(name, hi) -> tuple:
+        # Sources that have sent nothing come first, by name.
+        return hi is not None, hi or 0, name
+
+    floor = rows["__floor"][0].as_py()
+    rest = [mark(floor["name"], floor["hi"])] if floor else []
+    heap = [mark(name, hi) for name, hi in highest.items()]
+    heapq.heapify(heap)
+    lows, holders = [], []
+    for name, t in zip(names, times):
+        while heap and heap[0] != mark(heap[0][2], highest[heap[0][2]]):
+            heapq.heappop(heap)
+        seen, hi, holder = min(heap[:1] + rest, default=(False, 0, None))
+        lows.append(hi if seen else None)
+        holders.append(holder)
+        if name is not None and t is not None and (highest[name] is None or t > highest[name]):
+            highest[name] = t
+            heapq.heappush(heap, mark(name, t))
+    return lows, holders
+
+
 def source_lag_audit(
-    df: DataFrame, source: str, order: str, time_ms: str, delay: int | str = 0,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    df: DataFrame, source: str, order: str, time_ms: str, delay: int | str = 0, rows_per_block: int = 250_000,
 ) -> DataFrame:
     """With several sources, the combined watermark and the source holding it back.
 
     The combined watermark is the lowest of the sources' own watermarks, and
     null while some source has sent nothing. ``holding_source`` is a source
     that has sent nothing yet, else the one with the lowest watermark; ties go
-    to the smallest name. Each source has a column while it is scanned;
-    sources come in groups of ``SOURCES_AT_ONCE``, so there may be any number.
+    to the smallest name. Rows with a null source see the watermark but don't
+    move it; a null time moves nothing either.
+
+    There may be any number of sources. The table is cut into blocks of
+    arrival order. Within a block only its own sources can change the lowest
+    mark, so a block needs to know where these stood before it, and the lowest
+    mark of all sources after it.
     """
-    d = to_ms(delay)
-    names = sorted(r[0] for r in df.select(source).where(F.col(source).isNotNull()).distinct().collect())
-    res, lowest = df, None
-    for at in range(0, len(names), SOURCES_AT_ONCE):
-        group = names[at : at + SOURCES_AT_ONCE]
-        measures = {
-            f"__hi{i}": Prefix("max", F.when(F.col(source) == F.lit(n), F.col(time_ms)), inclusive=False)
-            for i, n in enumerate(group)
-        }
-        cands = [
-            F.struct(
-                F.col(f"__hi{i}").isNotNull().alias("seen"),
-                (F.col(f"__hi{i}") - F.lit(d + 1)).alias("wm"),
-                F.lit(n).alias("name"),
-            )
-            for i, n in enumerate(group)
-        ]
-        if lowest is not None:
-            cands.append(F.col("__low"))
-        res = keyed_prefix(res, [], order, measures, rows_per_block)
-        lowest = F.least(*cands) if len(cands) > 1 else cands[0]
-        res = res.withColumn("__low", lowest).drop(*measures)
-    if lowest is None:
-        res = res.withColumn("__low", F.lit(None).cast("struct<seen: boolean, wm: bigint, name: string>"))
-    return (
-        res.withColumn("watermark_ms", F.when(F.col("__low.seen"), F.col("__low.wm")))
-        .withColumn("holding_source", F.col("__low.name"))
-        .drop("__low")
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    plan = plan_blocks(df, order, rows_per_block, cores * BLOCKS_PER_CORE)
+    # Rows with a null order come first.
+    blocked = df.withColumn("__block", F.coalesce(plan.block_of(F.col(order)) + 1, F.lit(0).cast("long")))
+    named = blocked.where(F.col(source).isNotNull())
+    by_source = Window.partitionBy(source).orderBy("__block")
+    so_far = by_source.rowsBetween(Window.unboundedPreceding, 0)
+    marks = named.groupBy(source, "__block").agg(F.max(time_ms).alias("hi")).select(
+        source, "__block", F.max("hi").over(so_far).alias("hi"), F.lead("__block").over(by_source).alias("next"),
+        F.row_number().over(by_source).alias("nth"),
+    )
+    before = marks.withColumn("__before", F.lag("hi").over(by_source)).select(source, "__block", "__before")
+
+    def mark(hi: Column) -> Column:
+        return F.struct(hi.isNotNull().alias("seen"), hi.alias("hi"), F.col(source).alias("name")).alias("mark")
+
+    # A mark holds at the end of its block and of all blocks until the source's next one.
+    last = F.coalesce(F.col("next") - 1, F.lit(plan.blocks + 1))
+    spans = marks.select(mark(F.col("hi")), F.col("__block").alias("first"), last.alias("last")).unionByName(
+        marks.where("nth = 1 and __block > 0").select(
+            mark(F.lit(None).cast("long")), F.lit(0).cast("long").alias("first"), (F.col("__block") - 1).alias("last")
+        )
+    )
+    blocks = blocked.select(F.col("__block").alias("block")).distinct()
+    floors = _lowest_by_block(spans, blocks, (plan.blocks + 2).bit_length())
+    joined = (
+        blocked.join(before, [source, "__block"], "left")
+        .join(floors.select(F.col("block").alias("__block"), F.col("floor").alias("__floor")), "__block", "left")
+    ).select(*df.columns, "__block", "__before", "__floor")
+    d, names = to_ms(delay), df.columns
+    kind = df.schema[source].dataType.simpleString()
+
+    def audit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(order, "ascending")])
+        lows, holders = _hold_back(rows, source, order, time_ms)
+        stamps = pa.array([None if low is None else low - d - 1 for low in lows], pa.int64())
+        out = rows.select(names)
+        return out.append_column("watermark_ms", stamps).append_column(
+            "holding_source", pa.array(holders, rows.schema.field(source).type)
+        )
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
+    return joined.groupBy("__block").applyInArrow(
+        audit, ", ".join([*fields, "watermark_ms bigint", f"holding_source {kind}"])
     )
 
 

@@ -9,6 +9,7 @@ the same thing.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
@@ -88,10 +89,6 @@ def _vectorized(f: Callable, return_type: DataType | str) -> Callable:
     return F.pandas_udf(apply, return_type)
 
 
-def _plain(rec: dict) -> dict:
-    return {k: (None if _isna(v) else v) for k, v in rec.items()}
-
-
 def _isna(v) -> bool:
     try:
         return bool(pd.isna(v))
@@ -99,12 +96,6 @@ def _isna(v) -> bool:
         return False
 
 
-def _schema_names(df: DataFrame, schema: StructType | str) -> list[str]:
-    if isinstance(schema, StructType):
-        return schema.names
-    return df.sparkSession.createDataFrame([], schema).columns
-
-
 class TaskFunction(Protocol):
     """A map with a life cycle: ``open`` once per task, ``map`` per batch,
     ``close`` once per task, also after a failure."""
@@ -219,17 +210,71 @@ def fold_udf(
     return df.select(key, order, value).repartition(key).sortWithinPartitions(key, order).mapInArrow(run, schema)
 
 
+class Timers:
+    """The times at which a key's processor wants to be woken, each of them once."""
+
+    def __init__(self, pending: Iterable[int] = ()) -> None:
+        self._queue = sorted(pending)
+        self._pending = set(self._queue)
+
+    def pending(self) -> list[int]:
+        return list(self._pending)
+
+    def add(self, when: int) -> None:
+        if when not in self._pending:
+            self._pending.add(when)
+            heapq.heappush(self._queue, when)
+
+    def discard(self, when: int) -> None:
+        self._pending.discard(when)
+
+    def next_until(self, now: int) -> int | None:
+        """Takes out the earliest pending time that is not after ``now``."""
+        while self._queue and self._queue[0] <= now:
+            when = heapq.heappop(self._queue)
+            if when in self._pending:
+                self._pending.remove(when)
+                return when
+        return None
+
+
 class KeyedProcessor(Protocol):
     """User logic with keyed state and timers.
 
-    ``process(key, row, state, timers)`` handles one row (a dict) and
-    returns output tuples; ``on_timer(key, when, state, timers)`` runs when
-    the clock reaches a registered time. ``state`` is a dict owned by the
-    key; ``timers`` is a set of registered times.
+    ``process(key, row, state, timers)`` handles one row (a dict) and returns
+    output tuples; with two inputs, rows of the second go to
+    ``process_other`` instead. ``on_timer(key, when, state, timers)`` runs when
+    the clock reaches a time given to ``timers.add``. ``state`` is a dict that
+    belongs to the key.
     """
 
-    def process(self, key: Any, row: dict, state: dict, timers: set) -> Iterable[tuple]: ...
-    def on_timer(self, key: Any, when: int, state: dict, timers: set) -> Iterable[tuple]: ...
+    def process(self, key: Any, row: dict, state: dict, timers: Timers) -> Iterable[tuple]: ...
+    def process_other(self, key: Any, row: dict, state: dict, timers: Timers) -> Iterable[tuple]: ...
+    def on_timer(self, key: Any, when: int, state: dict, timers: Timers) -> Iterable[tuple]: ...
+
+
+class ConnectedInputs:
+    """One or two inputs as one, each row with its ``key``, ``order``, ``clock`` and ``side``."""
+
+    def __init__(self, key: str, order: str, clock: str, *inputs: DataFrame) -> None:
+        self.names = [df.columns for df in inputs]
+        sides = [
+            df.select(
+                F.col(key).alias("key"), F.col(order).alias("order"), F.col(clock).alias("clock"), F.lit(side).alias("side"),
+                *(F.col(c).alias(f"side{side}_{i}") for i, c in enumerate(df.columns)),
+            )
+            for side, df in enumerate(inputs)
+        ]
+        self.rows = sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1], allowMissingColumns=True)
+
+
+def handle_row(processor: KeyedProcessor, names: list[list[str]], row: dict, state: dict, timers: Timers) -> Iterator[tuple]:
+    """What the processor returns for a row of ``ConnectedInputs``, after the timers that the row's clock has reached."""
+    key, side, now = row["key"], row["side"], row["clock"]
+    while now is not None and (when := timers.next_until(now)) is not None:
+        yield from processor.on_timer(key, when, state, timers)
+    own = {c: row[f"side{side}_{i}"] for i, c in enumerate(names[side])}
+    yield from (processor.process_other if side else processor.process)(key, own, state, timers)
 
 
 def keyed_process(
@@ -239,39 +284,34 @@ def keyed_process(
     clock: str,
     processor_factory: Callable[[], KeyedProcessor],
     schema: StructType | str,
-    partitions: int | None = None,
+    other: DataFrame | None = None,
 ) -> DataFrame:
     """Run a keyed processor over each key's rows in ``order`` (table form).
 
+    ``other`` is a second input with the same three columns and any others.
+    Rows of both come in one order and share the key's state and timers; of
+    two rows with equal order, the one of the first input comes first.
+
     ``clock`` is the column that stands for time: before a row is handled,
     every timer of its key at or before its clock value fires, in time
     order; timers still pending after a key's last row are dropped, as a
-    stopped job's would be. Rows are hash-partitioned by key and sorted, and
-    each task streams its keys' rows through the processor in Arrow
-    batches, so memory holds one key's state, not its rows.
+    stopped job's would be. A null clock fires none. Rows are hash-partitioned
+    by key and sorted, and each task streams its keys' rows through the
+    processor, so memory holds one key's state, not its rows.
     """
-    names = _schema_names(df, schema)
-    cols = df.columns
+    inputs = ConnectedInputs(key, order, clock, df, *([] if other is None else [other]))
+    names = inputs.names
+    types = df.sparkSession.createDataFrame([], schema).toArrow().schema
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        proc = processor_factory()
-        cur, state, timers = object(), {}, set()
-        out: list = []
-        for pdf in batches:
-            for rec in pdf[cols].to_dict("records"):
-                rec = _plain(rec)
-                k = rec[key]
-                if k != cur:
-                    cur, state, timers = k, {}, set()
-                now = rec[clock]
-                for t in sorted(x for x in timers if now is not None and x <= now):
-                    timers.discard(t)
-                    out.extend(proc.on_timer(k, t, state, timers))
-                out.extend(proc.process(k, rec, state, timers))
-            if len(out) >= 10_000:
-                yield pd.DataFrame.from_records(out, columns=names)
-                out = []
-        yield pd.DataFrame.from_records(out, columns=names)
-
-    parted = df.repartition(partitions, key) if partitions else df.repartition(key)
-    return parted.sortWithinPartitions(key, order).mapInPandas(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor, current, state, timers = processor_factory(), None, None, None
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                if state is None or row["key"] != current:
+                    current, state, timers = row["key"], {}, Timers()
+                out += handle_row(processor, names, row, state, timers)
+            columns = zip(*out) if out else ([] for _ in types)
+            yield pa.record_batch([pa.array(c, t.type) for c, t in zip(columns, types)], schema=types)
+
+    return inputs.rows.repartition("key").sortWithinPartitions("key", "order", "side").mapInArrow(run, schema)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.time import is_number
 from tidemark.operators import udfs as U
@@ -138,40 +139,50 @@ FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)
 """
 
 
-class FraudProcessor:
-    """Keyed fraud logic with a flag and clean-up timers.
+class RefundMatcher:
+    """Finds the purchase that a refund belongs to.
 
-    A small amount sets the flag and a timer one minute later; the next
-    transaction clears the flag, alerting first if it is large; any timer
-    clears the flag. Timers are never cancelled, so an older small
-    transaction's timer can clear a newer flag.
+    The first input has an account's purchases, the second its refunds. A
+    refund takes the account's latest purchase of at least its amount. A
+    purchase serves one refund at most, and none once ``within_ms`` have
+    passed. State: the purchases that are still open.
     """
 
-    def __init__(self, small: float = 1.0, large: float = 500.0, within_ms: int = 60_000):
-        self.small, self.large, self.within_ms = small, large, within_ms
-
-    def process(self, key, row, state, timers):
-        out = []
-        amount = row["amount"]
-        ok = amount is not None and amount == amount
-        if state.get("flag") is not None:
-            if ok and amount > self.large:
-                out.append((key, row["txn_id"], state["flag"], amount, row["ts_ms"]))
-            state.pop("flag", None)
-        if ok and amount < self.small:
-            state["flag"] = row["txn_id"]
-            timers.add(row["ts_ms"] + self.within_ms)
-        return out
+    def __init__(self, within_ms: int = 86_400_000) -> None:
+        self.within_ms = within_ms
+
+    def process(self, key, purchase, state, timers):
+        due = purchase["ts_ms"] + self.within_ms
+        state.setdefault(due, {})[purchase["txn_id"]] = purchase["amount"]
+        timers.add(due)
+        return []
+
+    def process_other(self, key, refund, state, timers):
+        enough = [(txn, due) for due, some in state.items() for txn, amount in some.items() if amount >= -refund["amount"]]
+        txn, due = max(enough, default=(None, None))
+        if txn is not None:
+            del state[due][txn]
+        return [(key, refund["txn_id"], -refund["amount"], txn)]
 
     def on_timer(self, key, when, state, timers):
-        state.pop("flag", None)
+        del state[when]
         return []
 
 
+REFUND_SCHEMA = "account_id bigint, refund_txn_id bigint, refunded double, purchase_txn_id bigint"
+
+
+def purchases_and_refunds(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Transactions with a positive and with a negative amount."""
+    amount = F.col("amount")
+    return transactions.where(is_number("amount") & (amount > 0)), transactions.where(is_number("amount") & (amount < 0))
+
+
 def keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fraud detection as user logic with keyed state and timers over transactions."""
-    rows = unique_transactions(spark, base_dir)
-    return U.keyed_process(
-        rows, "account_id", "txn_id", "ts_ms", FraudProcessor,
-        "account_id bigint, txn_id bigint, small_txn_id bigint, amount double, ts_ms bigint",
-    )
+    """Every refund with the purchase that it belongs to, or null if the account has none to match.
+
+    Purchases and refunds are two inputs of one user-written processor, which
+    keeps an account's open purchases in state and lets timers expire them.
+    """
+    purchases, refunds = purchases_and_refunds(unique_transactions(spark, base_dir))
+    return U.keyed_process(purchases, "account_id", "txn_id", "ts_ms", RefundMatcher, REFUND_SCHEMA, refunds)

@@ -10,15 +10,19 @@ taken oldest first); within a micro-batch, processors sort by order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import is_number, ms_to_timestamp, to_ms
 from tidemark.operators.joins import rules_in_force
+from tidemark.operators.udfs import ConnectedInputs, KeyedProcessor
 from tidemark.plans.equipment import SINK_COLUMNS
 from tidemark.plans.gates import GATE_SCHEMA, in_out_pairs
 from tidemark.plans.text import count_words
+from tidemark.plans.user_functions import REFUND_SCHEMA, RefundMatcher
 from tidemark.sources.csv_days import read_day_stream
 from tidemark.sources.jdbc import upsert_jdbc
 from tidemark.sources.lines import parse_readings
@@ -58,6 +62,39 @@ def jump_alert_stream(
     return start_batches_once(alerts, alerts_path, checkpoint)
 
 
+def keyed_process_stream(
+    first: DataFrame, other: DataFrame, key: str, order: str, clock: str, processor_factory: Callable[[], KeyedProcessor],
+    schema: str, out_path: str, checkpoint: str,
+) -> StreamingQuery:
+    """``keyed_process`` over two streams, with the result of its table form for any batch split.
+
+    ``order`` holds whole numbers above 0 that rise along each stream. A row is
+    handled once both streams have passed its number, so the end of a finite
+    replay needs a later row in either stream.
+    """
+    streams = [df.withColumn("__et", ms_to_timestamp(order)).withWatermark("__et", "0 seconds").drop("__et") for df in (first, other)]
+    inputs = ConnectedInputs(key, order, clock, *streams)
+    columns = first.sparkSession.createDataFrame([], schema).columns
+    out = inputs.rows.groupBy("key").transformWithState(
+        P.ConnectedProcessor(processor_factory, inputs.names, columns), schema, "Append", "EventTime"
+    )
+    return start_batches_once(out, out_path, checkpoint)
+
+
+def refund_stream(
+    spark: SparkSession, purchases_source: str, refunds_source: str, out_path: str, checkpoint: str,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Every refund with the purchase that it belongs to, from a stream of purchases and one of refunds.
+
+    Both have the columns of transactions, without copies.
+    """
+    streams = [read_parquet_stream(spark, s, SCHEMAS["transactions"], files_per_trigger) for s in (purchases_source, refunds_source)]
+    return keyed_process_stream(
+        *streams, "account_id", "txn_id", "ts_ms", RefundMatcher, REFUND_SCHEMA, out_path, checkpoint
+    )
+
+
 def running_stats_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
