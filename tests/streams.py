@@ -11,7 +11,7 @@ def write_files(spark, rows, schema, root, per_file):
     before = len(os.listdir(root))
     base = time.time() - 10_000
     for i in range(0, len(rows), per_file):
-        at = before + i
+        at = before + i // per_file
         d = f"{root}_stage/chunk{at:06d}"
         spark.createDataFrame(rows[i:i + per_file], schema).coalesce(1).write.parquet(d)
         for f in glob.glob(f"{d}/part-*"):

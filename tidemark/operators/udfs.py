@@ -15,7 +15,7 @@ from typing import Any, Protocol
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -82,6 +82,22 @@ def flat_map_udf(
     return df.select(*cols).mapInArrow(run, schema)
 
 
+def register_table_function(spark: SparkSession, name: str, fn: Any, schema: StructType | str, arguments: Sequence[str]) -> None:
+    """Let SQL call ``fn``, as given to ``flat_map_udf``, as the table function ``name``.
+
+    It takes one value for each of ``arguments``, which are the keys of the
+    dict that ``fn`` gets, and is called for each row of a table in
+    ``FROM table, LATERAL name(...)``.
+    """
+    f, keys = _callable_of(fn, "flat_map"), list(arguments)
+
+    class TableFunction:
+        def eval(self, *values: Any) -> Iterator[tuple]:
+            yield from f(dict(zip(keys, values, strict=True)))
+
+    spark.udtf.register(name, F.udtf(TableFunction, returnType=schema))
+
+
 def _vectorized(f: Callable, return_type: DataType | str) -> Callable:
     def apply(*series: pd.Series) -> pd.Series:
         return f(*series)

@@ -3,7 +3,8 @@ set-up and tear-down, a mergeable aggregate and a keyed processor."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import is_number
 from tidemark.operators import udfs as U
 from tidemark.plans.transactions import unique_transactions
+from tidemark.sources.payloads import decode_payloads
 from tidemark.sources.tables import load_table
 
 
@@ -65,6 +67,45 @@ def flat_map_udf(spark: SparkSession, base_dir: str) -> DataFrame:
                           ["line_id", "value"])
 
 
+class BatchMessage:
+    """Splits a batch message of a device into its values.
+
+    The text begins with ``µ-batch ``; what follows is split at semicolons. A
+    piece that is no plain decimal number has a null value. Other texts and
+    null give nothing.
+    """
+
+    START = "µ-batch "
+    NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+
+    def flat_map(self, row: dict) -> Iterator[tuple[int, float | None]]:
+        text = row["text"]
+        if text is not None and text.startswith(self.START):
+            for pos, piece in enumerate(text[len(self.START) :].split(";"), 1):
+                yield pos, float(piece) if self.NUMBER.fullmatch(piece) else None
+
+
+def sql_unpack_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value of the devices' batch messages, unpacked in SQL by a user's table function."""
+    U.register_table_function(spark, "unpack_message", BatchMessage(), "pos int, value double", ["text"])
+    decode_payloads(load_table(spark, base_dir, "payloads"), "body").createOrReplaceTempView("decoded_payloads")
+    return spark.sql("""
+        SELECT payload_id, device_id, pos, value
+        FROM decoded_payloads, LATERAL unpack_message(text)
+        WHERE startswith(text, 'µ-batch ')
+    """)
+
+
+SQL_UNPACK_MESSAGES_SQL = r"""
+WITH d AS (SELECT payload_id, device_id, try(decode(from_base64(body))) AS text FROM payloads
+           WHERE regexp_full_match(body, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')),
+p AS (SELECT payload_id, device_id, string_split(substr(text, 9), ';') AS pieces FROM d WHERE starts_with(text, 'µ-batch ')),
+v AS (SELECT payload_id, device_id, unnest(range(1, len(pieces) + 1))::INT AS pos, unnest(pieces) AS piece FROM p)
+SELECT payload_id, device_id, pos, CASE WHEN regexp_full_match(piece, '[+-]?[0-9]+(\.[0-9]+)?') THEN piece::DOUBLE END AS value
+FROM v
+"""
+
+
 class TemperatureLabeler:
     """Appends `` temperature`` to each sensor id; counts its batches between
     set-up and tear-down, as a connection or model handle would be held."""

@@ -31,6 +31,30 @@ def read_parquet_stream(
     return r.parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder is there, in any store that Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
+def require_own_sink(spark: SparkSession, checkpoint: str, *out_paths: str) -> None:
+    """Refuses a new checkpoint on a sink that already has batches.
+
+    Batch numbers start over with a new checkpoint, so the batches of the
+    earlier job would be overwritten one after the other.
+    """
+    if not _exists(spark, f"{checkpoint}/metadata"):
+        for path in out_paths:
+            if _exists(spark, path):
+                raise ValueError(f"{path} has the output of another checkpoint; take a new folder or the old checkpoint")
+
+
+def earlier_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the batch before ``batch_id`` wrote to a sink that every batch writes to; the first has none."""
+    return spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch_id - 1}") if batch_id else None
+
+
 def batch_writer(out_path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes batch N to ``out_path/batch_id=N``.
 
@@ -72,6 +96,7 @@ def start_batches_once(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``df`` into an exactly-once, batch-keyed folder sink."""
+    require_own_sink(df.sparkSession, checkpoint, out_path)
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(
         batch_writer(out_path)
     )
@@ -85,6 +110,7 @@ def start_file_sink(
     df: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start ``df`` into Spark's file sink (exactly once through its commit log)."""
+    require_own_sink(df.sparkSession, checkpoint, out_path)
     w = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start(out_path)
@@ -98,10 +124,11 @@ def read_batches(spark: SparkSession, out_path: str, schema: str | None = None)
     return r.parquet(out_path).drop(BATCH_COLUMN)
 
 
-def await_done(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it if it overruns."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def await_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; only a given ``timeout_s`` stops one that overruns."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:

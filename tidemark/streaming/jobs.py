@@ -32,6 +32,7 @@ from tidemark.streaming.watermarks import stamp_watermarks
 from tidemark.streaming.io import (
     batch_writer,
     read_parquet_stream,
+    require_own_sink,
     start_batches_once,
     start_file_sink,
     start_with_state,
@@ -198,6 +199,7 @@ def word_count_stream(
     Each micro-batch writes its own counts under its batch id, so lines may
     come in any order, nothing is counted twice and no state is kept.
     """
+    require_own_sink(spark, checkpoint, out_path)
     lines = read_parquet_stream(spark, source, SCHEMAS["message_lines"], files_per_trigger)
     write = batch_writer(out_path)
     counted = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
@@ -319,6 +321,7 @@ def action_pattern_stream(
     those that no longer hold with a null ``rule_id``. ``alerts_of`` reads the
     alerts that hold.
     """
+    require_own_sink(spark, checkpoint, log_path, alerts_path)
     pairs = adjacent_pairs_stream(spark, actions_source, files_per_trigger)
     # Unlike a folder, a pattern need not match anything yet.
     rules = read_parquet_stream(spark, f"{rules_source}/*.parquet", SCHEMAS["action_rules"])
@@ -426,6 +429,7 @@ def sensor_line_ingest_stream(
 ) -> StreamingQuery:
     """Parse newly arriving sensor-line files; readings and quarantine are
     written per batch id, so no line appears twice after a restart."""
+    require_own_sink(spark, checkpoint, readings_path, quarantine_path)
     lines = read_parquet_stream(spark, source, SCHEMAS["sensor_lines"], files_per_trigger)
     parsed = parse_readings(lines)
     good, bad = batch_writer(readings_path), batch_writer(quarantine_path)
