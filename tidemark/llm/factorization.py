@@ -15,6 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 
 
+#: What a feature counts for in pairs; one that says nothing alone may say much beside another.
+PAIR_INPUT = 0.35
+
+
 def _starts(counts: np.ndarray) -> np.ndarray:
     return np.cumsum(counts) - counts
 
@@ -66,15 +70,18 @@ def fit(
 ) -> Machine:
     """Fit by stochastic gradient descent with a rate of its own for each number (Adagrad).
 
-    A feature enters with its ``contrast`` as value, which keeps the many
-    features that say nothing from drowning the few that do; the returned
-    table has these values multiplied in. Both labels weigh the same in all,
+    For its weight, a feature enters with its ``contrast`` as value, which keeps
+    the many features that say nothing alone from drowning the few that do. For
+    its factors, all features in at least ``least`` rows have the same value.
+    The returned table has these values multiplied in. Both labels weigh the same in all,
     however rare one is. Without rows the machine scores 0.
     """
     rng = np.random.default_rng(seed)
     if not len(labels):
         return Machine(0.0, np.zeros((n_features, rank + 1), np.float32))
-    scale = contrast(features, counts, labels, n_features, least)
+    often = np.bincount(features, minlength=n_features) >= least
+    scale = np.repeat(PAIR_INPUT * often[:, None], rank + 1, axis=1).astype(np.float32)
+    scale[:, 0] = contrast(features, counts, labels, n_features, least)
     table = np.zeros((n_features, rank + 1), np.float32)
     table[:, 1:] = rng.normal(0, 0.01, (n_features, rank))
     seen = np.full(table.shape, 1e-2, np.float32)
@@ -88,7 +95,7 @@ def fit(
             n = counts[rows]
             first = _starts(n)
             f = features[np.repeat(starts[rows] - first, n) + np.arange(n.sum())]
-            x = scale[f][:, None]
+            x = scale[f]
             own = table[f]
             terms = own * x
             sums = np.add.reduceat(terms, first, axis=0)
@@ -96,7 +103,7 @@ def fit(
             odds = bias + sums[:, 0] + 0.5 * (np.square(sums[:, 1:]) - squares).sum(1)
             error = (probability(odds) - labels[rows]) * weight[rows]
             slope = np.repeat(error, n)[:, None] * x
-            slope = np.hstack([slope, slope * (np.repeat(sums[:, 1:], n, axis=0) - terms[:, 1:])])
+            slope[:, 1:] *= np.repeat(sums[:, 1:], n, axis=0) - terms[:, 1:]
             used, place = np.unique(f, return_inverse=True)
             step = np.stack([np.bincount(place, s, len(used)) for s in slope.T], axis=1)
             step = step / len(rows) + decay * table[used]
@@ -104,4 +111,4 @@ def fit(
             table[used] -= rate * step / np.sqrt(seen[used])
             bias_seen += float(error.mean()) ** 2
             bias -= rate * float(error.mean()) / bias_seen**0.5
-    return Machine(bias, table * scale[:, None])
+    return Machine(bias, table * scale)
