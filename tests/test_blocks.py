@@ -14,7 +14,7 @@ from tidemark.operators import alerts as A
 from tidemark.operators import lateness as L
 from tidemark.operators import running as R
 from tidemark.operators import windows as W
-from tidemark.operators.scan import Prefix, keyed_prefix
+from tidemark.operators.scan import Prefix, keyed_prefix, plan_blocks
 
 READING = "seq long, sensor_id string, ts_ms long, temperature double"
 
@@ -194,10 +194,6 @@ def test_null_order_rows_are_kept(spark):
 
 
 def test_blocks_stay_small_with_an_outlier_and_a_hot_key(spark):
-    from pyspark.sql import functions as F
-
-    from tidemark.operators.scan import Prefix, keyed_prefix, plan_blocks
-
     df = spark.range(1, 2001).select(
         F.when(F.col("id") == 2000, 10**12).otherwise(F.col("id") * 3).alias("o"),
         F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.lit("hot")).alias("k"), F.lit(1).alias("v"),
@@ -209,18 +205,41 @@ def test_blocks_stay_small_with_an_outlier_and_a_hot_key(spark):
     assert out.groupBy("k").agg(F.max("n").alias("n"), F.count("*").alias("rows")).where("n <> rows").count() == 0
 
 
-def test_scan_shuffles_the_table_once(spark):
-    from pyspark.sql import functions as F
-
-    from tidemark.operators.scan import Prefix, keyed_prefix
-
-    df = spark.range(5000).select("id", (F.col("id") % 7).alias("k"), F.rand(1).alias("payload"))
-    out = keyed_prefix(df, ["k"], "id", {"n": Prefix("count", F.lit(1))}, 100)
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = out._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    # One for the table, two for the summary of blocks and its running values, one to join these.
-    assert plan.count("Exchange hashpartitioning") <= 4
+def test_scan_reads_and_shuffles_the_table_once(spark, sf_small):
+    from tidemark.plans import readings, sensor_state
+
+    for job in (readings.running_sum, readings.running_avg, readings.previous_reading, sensor_state.jump_alerts):
+        out = job(spark, sf_small)
+        out.collect()
+        final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert final.count("FileScan") == final.count("ReusedExchange") == 1
+        # The reuse names the exchange once more.
+        assert final.count("REPARTITION_BY_COL") == 2
+
+
+def test_a_burst_fills_no_block(spark):
+    """8 % of the rows lie within one thousandth of the time."""
+    steady = spark.range(46_000).select((F.col("id") * 1000).alias("t"))
+    df = steady.union(spark.range(4_000).select((F.col("id") * 10 + 20_000_003).alias("t")))
+    for wanted in (500, 5_000):
+        plan = plan_blocks(df, "t", wanted)
+        sizes = [r["count"] for r in df.groupBy(plan.block_of(F.col("t")).alias("b")).count().collect()]
+        assert max(sizes) <= 1.3 * wanted
+        assert len(sizes) <= plan.blocks <= 1.1 * 50_000 / wanted
+
+
+def test_history_and_sessions_of_odd_clocks(spark):
+    """Null times, equal times, a reset to 1970 and no rows at all."""
+    times = [5000, 5000, 7000, 0, 7500, None, 20_000, 11_000]
+    rows = [(i, "a", t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "seq long, k string, ms long").withColumn("at", F.timestamp_millis("ms"))
+    want = {i: [j for j in range(i + 1) if None not in (t, times[j]) and times[j] > t - 4000] for i, t in enumerate(times)}
+    for n in (2, 10**9):
+        got = {r["seq"]: r["history"] for r in A.recent_history(df, "k", "seq", "at", rows_per_block=n).collect()}
+        assert {i: h for i, h in got.items() if times[i] is not None} == {i: h for i, h in want.items() if times[i] is not None}
+        assert len(got) == len(rows)
+        assert A.recent_history(df.limit(0), "k", "seq", "at", rows_per_block=n).count() == 0
+        sums = {"n": (F.count(F.lit(1)), "sum")}
+        assert W.session_window(df.limit(0), "k", "ms", "seq", sums, 3000, rows_per_block=n).count() == 0
+        timed = W.session_window(df.where("ms is not null"), "k", "ms", "seq", sums, 3000, rows_per_block=n)
+        assert sorted(r["n"] for r in timed.collect()) == [1, 1, 1, 4]

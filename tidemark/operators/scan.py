@@ -3,19 +3,15 @@
 A window ``partitionBy(key).orderBy(order)`` sends every row of a key to one
 task; if one sensor or account holds a third of the rows, that task holds a
 third of the job. ``keyed_prefix`` splits the order column into blocks of a
-bounded number of rows and computes each running measure in two levels:
-
-1. one summary row per (key, block) by a partial aggregate (map-side
-   combine, so a hot key costs no more than a cold one);
-2. the carry into each block: the same measure over the key's earlier
-   blocks, a window over the small summary table;
-3. a window over (key, block) for the part inside the block, combined with
-   the carry.
-
-Because ``order`` is unique, a (key, block) group never holds more rows than
-the block width, whatever the key's share of the data. When the whole input
-fits in one block the function falls back to the plain window, which is the
-same plan a hand-written query would use.
+bounded number of rows, deals the table by (key, block) and computes each
+running measure in two levels:
+
+1. a window over (key, block) for the part inside the block;
+2. the carry into each block: the same measure over the key's earlier blocks,
+   a window over one summary row for each block, taken from its last row.
+
+Because ``order`` is unique, a (key, block) group never holds many more rows
+than wanted, whatever the key's share of the data.
 """
 
 from __future__ import annotations
@@ -55,48 +51,62 @@ class Prefix:
 
 @dataclass(frozen=True)
 class BlockPlan:
-    low: int
-    width: int
-    blocks: int
+    """Cuts an order column at ``starts``, and each piece into ``per_piece`` blocks of equal width.
+
+    The last start is the end of the last piece. Values before the first
+    piece or after the last belong to the nearest block.
+    """
+
+    starts: tuple[int, ...]
+    per_piece: int
 
     @property
-    def single(self) -> bool:
-        return self.blocks <= 1
+    def blocks(self) -> int:
+        return (len(self.starts) - 1) * self.per_piece
+
+    def width(self, piece: int) -> int:
+        return -(-(self.starts[piece + 1] - self.starts[piece]) // self.per_piece)
 
     def block_of(self, order: Column) -> Column:
-        return F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("long")
+        """The number of the block, from 0; null for null."""
+
+        def among(first: int, last: int) -> Column:
+            # Halves the pieces, so that a row is compared with few of the starts.
+            if first == last:
+                if self.per_piece == 1:
+                    return F.lit(first).cast("long")
+                inside = F.floor((order - F.lit(self.starts[first])) / F.lit(self.width(first))).cast("long")
+                return F.lit(first * self.per_piece) + F.greatest(F.lit(0), F.least(inside, F.lit(self.per_piece - 1)))
+            middle = (first + last + 1) // 2
+            return F.when(order < F.lit(self.starts[middle]), among(first, middle - 1)).otherwise(among(middle, last))
+
+        return F.when(order.isNotNull(), among(0, len(self.starts) - 2))
 
 
 # A whole-table scan is split into at least this many blocks per core, so it
 # never runs as one task.
 BLOCKS_PER_CORE = 2
-# Steps in which the density of the order column is measured.
-_STEPS = 100
+# The order column is cut at so many of its percentiles at most.
+_PIECES = 100
 
 
 def plan_blocks(df: DataFrame, order: str, rows_per_block: int, min_blocks: int = 1) -> BlockPlan:
-    """Choose a block width in units of ``order`` from its measured density.
+    """Cut ``order`` into blocks of about ``rows_per_block`` rows.
 
-    One small aggregate job. The width is such that a block holds about
-    ``rows_per_block`` rows where ``order`` is dense (at the densest tenth of
-    its percentiles), so a few outliers stretch the range without filling a
-    block; the empty blocks in between cost nothing. There are at least
-    ``min_blocks`` blocks when there are as many rows.
+    One small aggregate job. The cuts lie at percentiles, so neither a burst
+    of rows nor a few outliers fill a block; only rows that share one value
+    can't be parted. There are about ``min_blocks`` blocks or more when there
+    are as many rows.
     """
     row = df.agg(
         F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n"),
-        F.percentile_approx(order, [i / _STEPS for i in range(_STEPS + 1)], 1_000).alias("at"),
+        F.percentile_approx(order, [i / _PIECES for i in range(1, _PIECES)], 1_000).alias("at"),
     ).first()
     lo, hi, n = row["lo"] or 0, row["hi"] or 0, row["n"]
-    span = hi - lo + 1
-    wanted = max(math.ceil(n / rows_per_block), min(min_blocks, n))
-    if wanted <= 1:
-        return BlockPlan(low=lo, width=span, blocks=1)
-    gaps = sorted(b - a for a, b in zip(row["at"], row["at"][1:]))
-    # A gap of 0 is a value that fills a whole step and can't be split.
-    dense = [g for g in gaps if g > 0][: _STEPS // 10] or [span / _STEPS]
-    width = max(1, math.ceil(min(dense[-1] * _STEPS, span) / wanted))
-    return BlockPlan(low=lo, width=width, blocks=math.ceil(span / width))
+    wanted = max(math.ceil(n / rows_per_block), min(min_blocks, n), 1)
+    pieces = min(wanted, _PIECES)
+    cuts = {row["at"][i * _PIECES // pieces - 1] for i in range(1, pieces)}
+    return BlockPlan((lo, *sorted(c for c in cuts if lo < c <= hi), hi + 1), math.ceil(wanted / pieces))
 
 
 def _frame(w, inclusive: bool):
@@ -112,14 +122,14 @@ def _window_measure(p: Prefix, w) -> Column:
     return fn(p.expr).over(_frame(w, p.inclusive))
 
 
-def _block_summary(p: Prefix, order: str) -> Column:
+def _block_summary(p: Prefix, w) -> Column:
+    """The measure over all rows of a block, seen from its last row."""
     if p.kind == "prev":
-        return F.max_by(F.struct(p.expr.alias("v")), F.col(order))
+        return F.struct(p.expr.alias("v"))
     if p.kind == "concat":
-        parts = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), p.expr.alias("v"))))
-        return F.array_join(F.transform(parts, lambda x: x.getField("v")), "")
+        return F.array_join(F.collect_list(p.expr).over(w), "")
     fn = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}[p.kind]
-    return fn(p.expr)
+    return fn(p.expr).over(w)
 
 
 def _carry(p: Prefix, c: Column, w) -> Column:
@@ -169,7 +179,7 @@ def keyed_prefix(
     if plan is None:
         cores = df.sparkSession.sparkContext.defaultParallelism
         plan = plan_blocks(df, order, rows_per_block, 1 if key else cores * BLOCKS_PER_CORE)
-    # Keys as columns that are never null: the join and the window then ask for
+    # Keys as columns that are never null: the join and the windows then ask for
     # the same partitioning, and the table is shuffled once. Rows with a null
     # order come first and have a block of their own.
     types = dict(df.dtypes)
@@ -177,11 +187,17 @@ def keyed_prefix(
     for i, k in enumerate(key):
         own[f"__n{i}"] = F.isnull(k)
         own[f"__k{i}"] = F.coalesce(F.col(k), F.lit("0").cast(types[k]))
-    blocked = df.withColumns(own)
     keys = [c for c in own if c != _BLOCK]
-    summary = blocked.groupBy(*keys, _BLOCK).agg(
-        *[_block_summary(p, order).alias(f"__s_{name}") for name, p in measures.items()]
-    )
+    blocked = df.withColumns(own).repartition(*keys, _BLOCK)
+    bw = Window.partitionBy(*keys, _BLOCK).orderBy(order)
+    whole = bw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Spark shuffles once for both uses of the blocks if they read the same
+    # columns, so the filter for a block's last row looks at all of them.
+    hashed = [c for c in df.columns if "map<" not in types[c] and "variant" not in types[c]]
+    summary = blocked.select(
+        "*", F.lead(F.lit(True)).over(bw).isNull().alias("__last"),
+        *[_block_summary(p, whole).alias(f"__s_{name}") for name, p in measures.items()],
+    ).where(F.col("__last") & (F.xxhash64(*hashed) >= F.lit(-(2**63))))
     sw = Window.partitionBy(*keys).orderBy(_BLOCK)
     carries = summary.select(
         *own, *[_carry(p, F.col(f"__s_{name}"), sw).alias(f"__c_{name}") for name, p in measures.items()],
@@ -190,15 +206,15 @@ def keyed_prefix(
         # One row per block: the block count is known from the plan, so the
         # carry table has a proven size and is broadcast.
         carries = F.broadcast(carries)
-    bw = Window.partitionBy(*keys, _BLOCK).orderBy(order)
-    out = blocked.join(carries, [*keys, _BLOCK])
-    # Keep the order of the columns: the join puts its keys first.
-    out = out.select(*df.columns, *own, *[f"__c_{name}" for name in measures])
-    for name, p in measures.items():
-        out = out.withColumn(
-            name, _unwrap(p, _combine(p, F.col(f"__c_{name}"), _window_measure(p, bw)))
-        )
-    return out.drop(*own, *[f"__c_{name}" for name in measures])
+    # The window's order serves the join too, so the rows are sorted once.
+    inner = blocked.select("*", *[_window_measure(p, bw).alias(f"__i_{name}") for name, p in measures.items()])
+    return inner.join(carries, [*keys, _BLOCK]).select(
+        *[c for c in df.columns if c not in measures],
+        *[
+            _unwrap(p, _combine(p, F.col(f"__c_{name}"), F.col(f"__i_{name}"))).alias(name)
+            for name, p in measures.items()
+        ],
+    )
 
 
 def keyed_ordinal(

@@ -128,7 +128,7 @@ def session_window(
     Rows exactly ``gap`` apart share a session. Output: key, window_start (the
     first time), window_end (last time + gap) and each measure.
 
-    At scale the time axis is cut into blocks; sessions are found inside each
+    The time axis is cut into blocks; sessions are found inside each
     (key, block) and only the first and last fragment of each block can merge
     across a boundary, so the merge step sees at most two rows per block.
     """
@@ -136,10 +136,9 @@ def session_window(
     gap_ms = to_ms(gap)
     t = F.col(time_ms)
     plan = plan_blocks(df, time_ms, rows_per_block)
-    block = plan.block_of(t) if not plan.single else F.lit(0).cast("long")
     w = Window.partitionBy(*keys, "__blk").orderBy(time_ms, order)
     marked = (
-        df.withColumn("__blk", block)
+        df.withColumn("__blk", plan.block_of(t))
         .withColumn("__prev", F.lag(t).over(w))
         .withColumn(
             "__new",
@@ -151,31 +150,28 @@ def session_window(
         F.min(t).alias("__start"), F.max(t).alias("__end"),
         *[agg.alias(name) for name, (agg, _) in measures.items()],
     )
-    if plan.single:
-        merged = frags
-    else:
-        fw = Window.partitionBy(*keys, "__blk")
-        frags = frags.withColumn("__nfr", F.max("__sid").over(fw))
-        edge = (F.col("__sid") == 1) | (F.col("__sid") == F.col("__nfr"))
-        interior = frags.where(~edge).drop("__nfr")
-        bw = Window.partitionBy(*keys).orderBy("__blk", "__sid")
-        boundary = (
-            frags.where(edge)
-            .withColumn("__pend", F.lag("__end").over(bw))
-            .withColumn(
-                "__new2",
-                F.when(F.col("__pend").isNull() | (F.col("__start") - F.col("__pend") > gap_ms), 1)
-                .otherwise(0),
-            )
-            .withColumn("__sid2", F.sum("__new2").over(bw.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*keys, "__sid2")
-            .agg(
-                F.min("__start").alias("__start"), F.max("__end").alias("__end"),
-                *[_merge(name, m).alias(name) for name, (_, m) in measures.items()],
-            )
+    fw = Window.partitionBy(*keys, "__blk")
+    frags = frags.withColumn("__nfr", F.max("__sid").over(fw))
+    edge = (F.col("__sid") == 1) | (F.col("__sid") == F.col("__nfr"))
+    interior = frags.where(~edge).drop("__nfr")
+    bw = Window.partitionBy(*keys).orderBy("__blk", "__sid")
+    boundary = (
+        frags.where(edge)
+        .withColumn("__pend", F.lag("__end").over(bw))
+        .withColumn(
+            "__new2",
+            F.when(F.col("__pend").isNull() | (F.col("__start") - F.col("__pend") > gap_ms), 1)
+            .otherwise(0),
+        )
+        .withColumn("__sid2", F.sum("__new2").over(bw.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "__sid2")
+        .agg(
+            F.min("__start").alias("__start"), F.max("__end").alias("__end"),
+            *[_merge(name, m).alias(name) for name, (_, m) in measures.items()],
         )
-        cols = [*keys, "__start", "__end", *measures]
-        merged = interior.select(*cols).unionByName(boundary.select(*cols))
+    )
+    cols = [*keys, "__start", "__end", *measures]
+    merged = interior.select(*cols).unionByName(boundary.select(*cols))
     return merged.select(
         *keys,
         ms_to_timestamp(F.col("__start")).alias("window_start"),

@@ -21,13 +21,18 @@ from tidemark.operators.transforms import split_explode
 from tidemark.sources.tables import load_table
 
 
-def readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_table(spark, base_dir, "readings")
+def readings(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """All readings; only ``columns`` if any are named."""
+    return load_table(spark, base_dir, "readings").select(*columns or "*")
 
 
-def valid_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings with a real (non-null, non-NaN) temperature."""
-    return readings(spark, base_dir).where(is_number("temperature"))
+def valid_readings(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Readings with a real (non-null, non-NaN) temperature; only ``columns`` if any are named."""
+    return readings(spark, base_dir).where(is_number("temperature")).select(*columns or "*")
+
+
+#: What the ordered scans over sensors need of a reading.
+_TYPED = ("seq", "sensor_id", "ts_ms", "temperature")
 
 
 def _window_sums() -> dict:
@@ -179,7 +184,7 @@ def _count_group_aggs() -> dict:
 
 def count_window_sums(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Per sensor, sums over every ``n`` consecutive readings; a short tail emits nothing."""
-    out = W.count_window(valid_readings(spark, base_dir), "sensor_id", "seq", _count_group_aggs(), n)
+    out = W.count_window(valid_readings(spark, base_dir, *_TYPED), "sensor_id", "seq", _count_group_aggs(), n)
     return out.select("sensor_id", "group_no", "first_seq", "last_seq", "temperature_sum", "last_ts_ms")
 
 
@@ -205,7 +210,7 @@ def sliding_count_window_sums(
 ) -> DataFrame:
     """Per sensor, at every ``slide``-th reading, the sum of the last ``size`` readings."""
     out = W.sliding_count_window(
-        valid_readings(spark, base_dir), "sensor_id", "seq",
+        valid_readings(spark, base_dir, *_TYPED), "sensor_id", "seq",
         {
             "fire_seq": F.max_by("seq", "__rn"),
             "temperature_sum": F.sum("temperature"),
@@ -231,7 +236,7 @@ FROM r WHERE k % 3 = 0
 def count_window_all_min(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Lowest temperature in every ``n`` consecutive readings in global arrival order."""
     out = W.count_window(
-        valid_readings(spark, base_dir), None, "seq",
+        valid_readings(spark, base_dir, "seq", "temperature"), None, "seq",
         {"first_seq": F.min("seq"), "last_seq": F.max("seq"), "min_temperature": F.min("temperature")},
         n,
     )
@@ -251,7 +256,7 @@ FROM r GROUP BY (rn - 1) // 5 HAVING count(*) = 5
 
 
 def _running_fold(spark, base_dir, fn) -> DataFrame:
-    out = fn(valid_readings(spark, base_dir), "sensor_id", "seq", "temperature", keep_first=["ts_ms"])
+    out = fn(valid_readings(spark, base_dir, *_TYPED), "sensor_id", "seq", "temperature", keep_first=["ts_ms"])
     return out.select("seq", "sensor_id", "ts_ms", "temperature")
 
 
@@ -282,7 +287,7 @@ RUNNING_MAX_SQL = _RUNNING_FOLD_SQL.format(fn="max")
 
 
 def _running_best(spark, base_dir, fn) -> DataFrame:
-    out = fn(valid_readings(spark, base_dir), "sensor_id", "seq", "temperature",
+    out = fn(valid_readings(spark, base_dir, *_TYPED), "sensor_id", "seq", "temperature",
              ["seq", "ts_ms", "temperature"])
     return out.select(
         "seq", "sensor_id", F.col("best.seq").alias("best_seq"),
@@ -318,7 +323,7 @@ RUNNING_PEAK_SQL = _RUNNING_BEST_SQL.format(agg="max", tie="seq")
 
 def running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running mean temperature per sensor."""
-    out = R.running_avg(valid_readings(spark, base_dir), "sensor_id", "seq", "temperature",
+    out = R.running_avg(valid_readings(spark, base_dir, "seq", "sensor_id", "temperature"), "sensor_id", "seq", "temperature",
                         out="avg_temperature")
     return out.select("seq", "sensor_id", "avg_temperature")
 
@@ -333,7 +338,7 @@ FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)
 
 def running_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count of every reading per sensor."""
-    out = R.running_count(readings(spark, base_dir), "sensor_id", "seq", out="readings_so_far")
+    out = R.running_count(readings(spark, base_dir, "seq", "sensor_id"), "sensor_id", "seq", out="readings_so_far")
     return out.select("seq", "sensor_id", "readings_so_far")
 
 
@@ -345,7 +350,7 @@ FROM readings
 
 def running_reduce_demo(spark: SparkSession, base_dir: str) -> DataFrame:
     """The non-associative running fold: first time + 3 per step, own value + 1."""
-    out = R.running_reduce_demo(valid_readings(spark, base_dir), "sensor_id", "seq", "ts_ms", "temperature")
+    out = R.running_reduce_demo(valid_readings(spark, base_dir, *_TYPED), "sensor_id", "seq", "ts_ms", "temperature")
     return out.select("seq", "sensor_id", "ts_ms", "temperature")
 
 
@@ -362,7 +367,7 @@ FROM r
 
 def previous_reading(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading with the previous reading of the same sensor (null at the first)."""
-    out = R.previous_row(readings(spark, base_dir), "sensor_id", "seq",
+    out = R.previous_row(readings(spark, base_dir, *_TYPED), "sensor_id", "seq",
                          ["seq", "ts_ms", "temperature"], out="prev")
     return out.select(
         "seq", "sensor_id", F.col("prev.seq").alias("prev_seq"),
