@@ -24,3 +24,15 @@ def odd_documents(spark):
     return spark.createDataFrame(
         rows, "doc_id long, text string, lang string, source string, n_chars long, key string, score double, size long"
     )
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Joins by shuffle over eight partitions, as large tables have them."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)

@@ -132,6 +132,17 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(none).count() == 0
 
 
+def test_a_common_page_spreads_over_all_tasks(spark, plain_shuffles):
+    pages = spark.range(3000).select(
+        F.col("id").alias("page_id"), F.lit("u").alias("url"), F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string")).alias("html")
+    )
+    archives = warc.write_archives(pages, work_path(spark, "archives"))
+    sizes = [r["n_records"] for r in archives.collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 1.5 * 3000 / 8
+    revisits = warc.read_archives(archives).where("record_type = 'revisit'")
+    assert revisits.count() == revisits.where("refers_to = 0").count() == 999
+
+
 def test_reader_rejects_damaged_records():
     whole = warc.record(1, "u", b"payload", None, False, "2026-01-01T00:00:00Z")
     assert [r.block[-7:] for r in warc.read_records(io.BytesIO(whole * 2))] == [b"payload"] * 2

@@ -1,4 +1,4 @@
-"""Arrow columns as numpy arrays, in pieces of bounded size."""
+"""Arrow columns as numpy arrays, in pieces of bounded size; and parts for common keys."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,3 +56,13 @@ def lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     """A list column: ``counts[i]`` consecutive values for row ``i``."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), values)
+
+
+def spread(df: DataFrame, *columns: str) -> Column:
+    """A part for each row by a hash of ``columns``.
+
+    A join or a group on a common key and this part spreads the key over all
+    tasks. There are several parts for each, since some tasks get more of them than others.
+    """
+    parts = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")

@@ -18,7 +18,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import pieces
+from tidemark.llm.columns import pieces, spread
+from tidemark.session import work_path
 
 _CACHE = "content binary, tokenizer string, n_tokens long"
 
@@ -80,11 +81,16 @@ def count_tokens(
         read_cache(spark, cache).where(F.col("tokenizer") == tokenizer)
         .groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     )
+    work = work_path(spark, "contents")
+    rows.select("id", "n_bytes", "content", spread(rows, "id", "n_bytes").alias("part")).write.parquet(work)
+    keys = spark.read.parquet(work)
     misses = (
         rows.groupBy("content").agg(F.first("text").alias("text"))
         .join(stored().select("content"), "content", "left_anti")
     )
     misses.select("content", "text").mapInArrow(encode, _CACHE).write.mode("append").parquet(cache)
-    return rows.select("id", "n_bytes", "content").join(stored(), "content").select(
+    # A common text is spread over many parts, each of which takes its count along.
+    counts = keys.select("content", "part").distinct().join(stored(), "content")
+    return keys.join(counts, ["content", "part"]).select(
         F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )

@@ -19,8 +19,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import spread
+
 _VERSION = b"WARC/1.1\r\n"
 _READ = 1 << 16
 _PAGE = "urn:page:"
@@ -129,12 +132,13 @@ def write_archives(
     rows = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
         F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload"),
-    ).withColumn("key", F.unhex(F.sha1("payload")))
+    ).withColumn("key", F.unhex(F.sha1("payload"))).withColumn("part", spread(pages, "page_id", "url"))
+    # A common payload is spread over many parts, which share their smallest ids before pages meet them.
     first = (
-        rows.where(F.length("payload") >= smallest_shared).groupBy("key")
-        .agg(F.min("page_id").alias("refers_to"), F.lit(True).alias("shared"))
+        rows.where(F.length("payload") >= smallest_shared).groupBy("key", "part").agg(F.min("page_id").alias("least"))
+        .select("key", "part", F.min("least").over(W.partitionBy("key")).alias("refers_to"), F.lit(True).alias("shared"))
     )
-    marked = rows.join(first, "key", "left").withColumn(
+    marked = rows.join(first, ["key", "part"], "left").withColumn(
         "revisit", F.coalesce("shared", F.lit(False)) & ~F.col("page_id").eqNullSafe(F.col("refers_to"))
     )
 
