@@ -306,7 +306,7 @@ def periodic_count(
     2. these short lists are chained per key;
     3. every (key, block) emits its firings from the deadline it does get.
 
-    A hot key is so spread over its blocks.
+    A hot key is so spread over its blocks; a key that fits into one is not cut.
     """
     period_ms, kind = to_ms(period), dict(df.dtypes)[key]
     plan = plan_blocks(df, order, rows_per_block)
@@ -316,7 +316,11 @@ def periodic_count(
         F.coalesce(plan.block_of(F.col(order)), F.lit(-1)).alias("block"), F.col(order).alias("order"),
         F.col(time_ms).alias("time"), F.coalesce(F.col(watermark), F.lit(_SMALLEST)).alias("watermark"),
     )
-    dealt = keyed_prefix(rows, ["none", "key"], "order", earlier, rows_per_block, plan).repartition(*_BLOCK_KEYS)
+    # Only keys with more rows than a block are cut. All the others, however many, stay in one piece.
+    busy = rows.groupBy("none", "key").count().where(F.col("count") > rows_per_block).select("none", "key", F.lit(True).alias("busy"))
+    whole = F.col("busy").isNull() & (F.col("block") > 0)
+    rows = keyed_prefix(rows, ["none", "key"], "order", earlier, rows_per_block, plan).join(F.broadcast(busy), ["none", "key"], "left")
+    dealt = rows.withColumn("block", F.when(whole, 0).otherwise(F.col("block"))).drop("busy").repartition(*_BLOCK_KEYS)
 
     def list_exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_groups(batches, _BLOCK_KEYS):
