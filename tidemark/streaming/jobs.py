@@ -505,11 +505,18 @@ def fraud_alert_stream(
     after a batch with a higher txn_id is dropped like a copy. Alerts land in a batch-keyed table, once per txn_id across restarts.
     """
     rows = read_parquet_stream(spark, source, SCHEMAS["transactions"], files_per_trigger)
-    alerts = rows.groupBy("account_id").transformWithStateInPandas(
-        P.FraudAlertProcessor("account_id", "txn_id", "ts_ms", "amount", small, large, to_ms(within)),
-        "account_id long, txn_id long, small_order long, amount double, ts_ms long", "Append", "None",
-    )
-    return start_batches_once(alerts, alerts_path, checkpoint, available_now)
+
+    def step(batch: DataFrame, last: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        new = batch.select("account_id", "txn_id", "ts_ms", "amount").dropDuplicates(["account_id", "txn_id"])
+        if last is not None:
+            passed = last.select("account_id", F.col("txn_id").alias("passed"))
+            new = new.join(passed, "account_id", "left").where("passed is null or txn_id > passed").drop("passed")
+        known = with_rest(new, last)
+        alerts = fraud_alerts(known, "account_id", "txn_id", "ts_ms", "amount", small, large, within)
+        found = alerts.where("is_new").select("account_id", "txn_id", "small_order", "amount", "ts_ms")
+        return found, last_rows(known, "account_id", "txn_id")
+
+    return start_tables_once(rows, alerts_path, checkpoint, step, available_now)
 
 
 def late_window_stream(
