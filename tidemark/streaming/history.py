@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import is_number
+from tidemark.operators.scan import Prefix, keyed_prefix
 from tidemark.session import ROCKSDB_PROVIDER
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming import processors as P
-from tidemark.streaming.io import read_parquet_stream, start_batches_once
+from tidemark.streaming.io import read_parquet_stream, start_tables_once, with_rest
 
 
 def record_alert_stream(
@@ -22,16 +22,25 @@ def record_alert_stream(
     records become the state that the job begins with; only a new checkpoint
     looks at it. Readings without a temperature play no part.
     """
-    known = history.where(is_number("temperature")).groupBy("sensor_id").agg(
-        F.max("temperature").alias("record"), F.max_by("seq", F.struct("temperature", -F.col("seq"))).alias("at")
-    )
     rows = read_parquet_stream(spark, source, SCHEMAS["readings"], files_per_trigger).where(is_number("temperature"))
-    alerts = rows.select("seq", "sensor_id", "temperature").groupBy("sensor_id").transformWithStateInPandas(
-        P.RecordProcessor("sensor_id", "seq", "temperature"),
-        "seq long, sensor_id string, temperature double, previous_record double, previous_seq long",
-        "Append", "None", initialState=known.groupBy("sensor_id"),
-    )
-    return start_batches_once(alerts, out_path, checkpoint)
+    record = Prefix("max", F.struct("temperature", (-F.col("seq")).alias("at")), inclusive=False)
+
+    def step(batch: DataFrame, records: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        before = _records(history.where(is_number("temperature"))) if records is None else records
+        known = with_rest(batch, before)
+        found = keyed_prefix(known, ["sensor_id"], "seq", {"record": record}).where("is_new and temperature > record.temperature")
+        return found.select(
+            "seq", "sensor_id", "temperature", F.col("record.temperature").alias("previous_record"),
+            (-F.col("record.at")).alias("previous_seq"),
+        ), _records(known)
+
+    return start_tables_once(rows.select("seq", "sensor_id", "temperature"), out_path, checkpoint, step)
+
+
+def _records(rows: DataFrame) -> DataFrame:
+    """The first of each sensor's highest readings."""
+    best = F.max(F.struct("temperature", (-F.col("seq")).alias("at"))).alias("best")
+    return rows.groupBy("sensor_id").agg(best).select((-F.col("best.at")).alias("seq"), "sensor_id", "best.temperature")
 
 
 #: What ``record_alert_stream`` has written when the first half of all readings is its history.
