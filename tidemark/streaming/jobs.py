@@ -107,13 +107,25 @@ def running_stats_stream(
 ) -> StreamingQuery:
     """For every reading, its sensor's count, sum, extremes, mean and peak so far."""
     rows = _readings_stream(spark, source, files_per_trigger).where(is_number("temperature"))
-    out = rows.select("seq", "sensor_id", "temperature").groupBy("sensor_id").transformWithStateInPandas(
-        P.RunningStatsProcessor("sensor_id", "seq", "temperature"),
-        "seq long, sensor_id string, readings long, total double, low double, high double, mean double, peak long",
-        "Append", "None",
+    t = F.col("temperature")
+    figures = rows.select(
+        "seq", "sensor_id", F.lit(1).cast("long").alias("readings"), t.alias("temperature_sum"), t.alias("min_temperature"),
+        F.struct(t.alias("high"), "seq").alias("peak"),
     )
-    names = ["seq", "sensor_id", "readings", "temperature_sum", "min_temperature", "max_temperature", "avg_temperature", "peak_seq"]
-    return start_batches_once(out.toDF(*names), out_path, checkpoint)
+    merged = {"readings": "sum", "temperature_sum": "sum", "min_temperature": "min", "peak": "max"}
+
+    def step(batch: DataFrame, before: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        known = with_rest(batch, before)
+        running = keyed_prefix(known, ["sensor_id"], "seq", {c: Prefix(kind, F.col(c)) for c, kind in merged.items()})
+        found = running.where("is_new").select(
+            "seq", "sensor_id", "readings", "temperature_sum", "min_temperature", F.col("peak.high").alias("max_temperature"),
+            (F.col("temperature_sum") / F.col("readings")).alias("avg_temperature"), F.col("peak.seq").alias("peak_seq"),
+        )
+        merge = {"sum": F.sum, "min": F.min, "max": F.max}
+        rest = known.groupBy("sensor_id").agg(F.max("seq").alias("seq"), *[merge[kind](c).alias(c) for c, kind in merged.items()])
+        return found, rest
+
+    return start_tables_once(figures, out_path, checkpoint, step)
 
 
 #: What ``running_stats_stream`` has written once all readings have come.
