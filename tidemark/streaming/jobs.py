@@ -121,9 +121,7 @@ def running_stats_stream(
             "seq", "sensor_id", "readings", "temperature_sum", "min_temperature", F.col("peak.high").alias("max_temperature"),
             (F.col("temperature_sum") / F.col("readings")).alias("avg_temperature"), F.col("peak.seq").alias("peak_seq"),
         )
-        merge = {"sum": F.sum, "min": F.min, "max": F.max}
-        rest = known.groupBy("sensor_id").agg(F.max("seq").alias("seq"), *[merge[kind](c).alias(c) for c, kind in merged.items()])
-        return found, rest
+        return found, last_rows(running, "sensor_id", "seq")
 
     return start_tables_once(figures, out_path, checkpoint, step)
 
