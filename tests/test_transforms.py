@@ -85,6 +85,27 @@ def test_recent_history_with_an_arrival_clock_that_falls(spark):
         assert [r["history"] for r in out.orderBy("seq").collect()] == [[1], [1, 2], [3]]
 
 
+def test_a_clock_set_back_widens_no_other_history(spark):
+    import random
+    import re
+
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.alerts import recent_history
+
+    draw = random.Random(3)
+    rows = [(i, draw.choice("aab"), i * 900 + draw.choice([0, 0, 0, -5_000, -90_000])) for i in range(300)]
+    rows[40], rows[200] = (40, "a", -900_000_000), (200, "a", 210_000)
+    df = spark.createDataFrame(rows, "seq long, k string, ms long").withColumn("at", F.timestamp_millis("ms"))
+    want = {i: [j for j, other, u in rows if other == k and j <= i and u > t - 4000] for i, k, t in rows}
+    for rows_per_block in (10**9, 30):
+        out = recent_history(df, "k", "seq", "at", "4 seconds", rows_per_block)
+        assert {r["seq"]: r["history"] for r in out.collect()} == want
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        frames = re.findall(r"RangeFrame, (-?\d+), (-?\d+)", plan)
+        assert frames and all(abs(int(edge)) < 4_000_000 for frame in frames for edge in frame)
+
+
 def test_user_functions_see_values_as_they_are(spark):
     from tidemark.operators.udfs import flat_map_udf, map_udf
 
