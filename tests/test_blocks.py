@@ -228,6 +228,13 @@ def test_a_burst_fills_no_block(spark):
         assert len(sizes) <= plan.blocks <= 1.1 * 50_000 / wanted
 
 
+def test_a_larger_table_has_more_session_tasks(spark):
+    df = spark.range(3000).select("id", (F.col("id") % 50).alias("k"), (F.col("id") * 1000).alias("ms"))
+    out = W.session_window(df, "k", "ms", "id", {"n": (F.count(F.lit(1)), "sum")}, "10 seconds", rows_per_block=100)
+    assert out.rdd.getNumPartitions() >= 30
+    assert out.agg(F.sum("n")).first()[0] == 3000
+
+
 def test_history_and_sessions_of_odd_clocks(spark):
     """Null times, equal times, a reset to 1970 and no rows at all."""
     times = [5000, 5000, 7000, 0, 7500, None, 20_000, 11_000]

@@ -137,8 +137,11 @@ def session_window(
     t = F.col(time_ms)
     plan = plan_blocks(df, time_ms, rows_per_block)
     w = Window.partitionBy(*keys, "__blk").orderBy(time_ms, order)
+    # A task for each block at least, so that a task's share does not grow with the table.
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), plan.blocks)
     marked = (
         df.withColumn("__blk", plan.block_of(t))
+        .repartition(tasks, *keys, "__blk")
         .withColumn("__prev", F.lag(t).over(w))
         .withColumn(
             "__new",
