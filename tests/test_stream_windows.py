@@ -100,6 +100,15 @@ def test_arrival_windows_close_without_a_reading_of_their_sensor(spark, tmp_path
     assert_same(spark.read.parquet(out).where("sensor_id <> 'end'"), table, N.STREAM_ARRIVAL_WINDOW_SQL)
 
 
+def test_arrival_windows_that_are_over_are_not_kept(spark, tmp_path):
+    start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "ab"[i % 2], i, 1.0, "gw", start + dt.timedelta(seconds=10 * i)) for i in range(200)]
+    src = write_files(spark, rows, SCHEMAS["readings"], str(tmp_path / "live"), 100)
+    query = N.arrival_window_stream(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), files_per_trigger=1)
+    await_done(query)
+    assert max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) <= 10
+
+
 @pytest.mark.parametrize("per_file", [1000, 33, 3])
 def test_lowest_of_each_five_readings(spark, tmp_path, table, per_file):
     out, ck = _paths(tmp_path, "out", "ck")
