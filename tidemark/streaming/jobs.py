@@ -437,7 +437,7 @@ def session_sums_drop_late_stream(
     Each session is written once, when it closes.
     """
     rows = _with_event_watermark(read_parquet_stream(spark, source, STAMPED_SCHEMA, files_per_trigger), "ts_ms")
-    closed = rows.groupBy("sensor_id").transformWithStateInPandas(
+    closed = P.packed(rows, "sensor_id").groupBy("sensor_id").transformWithStateInPandas(
         P.SessionSumProcessor("sensor_id", "seq", "ts_ms", "temperature", "watermark_ms", to_ms(gap)),
         "sensor_id string, low_ms long, end_ms long, total double, readings long, last_ts_ms long", "Append", "EventTime",
     )
