@@ -61,7 +61,7 @@ def jump_alert_stream(
 ) -> StreamingQuery:
     """Jump alerts over a readings stream into a batch-keyed alert table."""
     rows = _readings_stream(spark, source, files_per_trigger).where(is_number("temperature"))
-    alerts = rows.select("seq", "sensor_id", "temperature").groupBy("sensor_id").transformWithStateInPandas(
+    alerts = P.packed(rows.select("seq", "sensor_id", "temperature"), "sensor_id").groupBy("sensor_id").transformWithStateInPandas(
         P.JumpAlertProcessor("sensor_id", "seq", "temperature", threshold, initial),
         "seq long, sensor_id string, temperature double, difference double",
         "Append", "None",
