@@ -94,3 +94,14 @@ def test_source_lag_for_any_number_of_sources(spark, sources, rows_per_block):
     assert out.columns == [*df.columns, "watermark_ms", "holding_source"]
     assert sorted(tuple(r) for r in out.select("seq", "watermark_ms", "holding_source").collect()) == plain_audit(rows)
     assert source_lag_audit(df.limit(0), "source", "seq", "ts").count() == 0
+
+
+def test_source_lag_reads_its_table_once_for_the_marks_and_once_for_the_rows(spark, tmp_path):
+    rows = [(None, "b", 50), *((i // 2, [None, "a", "b", "c"][i // 2 % 4], i // 2 * 10) for i in range(400))]  # every reading twice
+    spark.createDataFrame(rows, "seq long, source string, ts long").write.parquet(str(tmp_path / "readings"))
+    out = source_lag_audit(spark.read.parquet(str(tmp_path / "readings")), "source", "seq", "ts", delay=5, rows_per_block=40)
+    got = out.select("seq", "watermark_ms", "holding_source").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(plain_audit(rows), key=str)
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 2

@@ -65,26 +65,27 @@ def _lowest_by_block(spans: DataFrame, blocks: DataFrame, levels: int) -> DataFr
     return asked.join(lowest, ["level", "run"]).groupBy("block").agg(F.min("mark").alias("floor"))
 
 
-def _hold_back(rows: pa.Table, source: str, order: str, time_ms: str) -> tuple[list, list]:
+def _hold_back(rows: pa.Table, stands: pa.Table, source: str, time_ms: str) -> tuple[list, list]:
     """For each row of a block, in order, the lowest highest time of all sources before it, and whose it is.
 
-    A heap has the sources of the block by their highest time so far. Of the
-    other sources, none is ever lower than the lowest of all sources at the
-    end of the block, ``floor``, so that one stands for them.
+    ``stands`` says where the sources stood before the block: each of its
+    ``own`` sources, and one more row for the others. Of these, none is ever
+    lower than the lowest of all sources at the end of the block, so that one
+    stands for them. A heap has the block's own sources by their highest time
+    so far.
     """
-    names, times = rows[source].to_pylist(), rows[time_ms].to_pylist()
-    highest = {name: hi for name, hi in zip(names, rows["__before"].to_pylist()) if name is not None}
+    before = stands.to_pylist()
+    highest = {s["name"]: s["hi"] for s in before if s["own"]}
 
     def mark(name, hi) -> tuple:
         # Sources that have sent nothing come first, by name.
         return hi is not None, hi or 0, name
 
-    floor = rows["__floor"][0].as_py()
-    rest = [mark(floor["name"], floor["hi"])] if floor else []
+    rest = [mark(s["name"], s["hi"]) for s in before if not s["own"]]
     heap = [mark(name, hi) for name, hi in highest.items()]
     heapq.heapify(heap)
     lows, holders = [], []
-    for name, t in zip(names, times):
+    for name, t in zip(rows[source].to_pylist(), rows[time_ms].to_pylist()):
         while heap and heap[0] != mark(heap[0][2], highest[heap[0][2]]):
             heapq.heappop(heap)
         seen, hi, holder = min(heap[:1] + rest, default=(False, 0, None))
@@ -121,32 +122,30 @@ def source_lag_audit(
     so_far = by_source.rowsBetween(Window.unboundedPreceding, 0)
     marks = named.groupBy(source, "__block").agg(F.max(time_ms).alias("hi")).select(
         source, "__block", F.max("hi").over(so_far).alias("hi"), F.lead("__block").over(by_source).alias("next"),
+        F.max("hi").over(by_source.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.row_number().over(by_source).alias("nth"),
     )
-    before = marks.withColumn("__before", F.lag("hi").over(by_source)).select(source, "__block", "__before")
 
-    def mark(hi: Column) -> Column:
-        return F.struct(hi.isNotNull().alias("seen"), hi.alias("hi"), F.col(source).alias("name")).alias("mark")
+    def span(hi: Column, first: Column, last: Column) -> Column:
+        mark = F.struct(hi.isNotNull().alias("seen"), hi.alias("hi"), F.col(source).alias("name"))
+        return F.struct(mark.alias("mark"), first.alias("first"), last.alias("last"))
 
     # A mark holds at the end of its block and of all blocks until the source's next one.
-    last = F.coalesce(F.col("next") - 1, F.lit(plan.blocks + 1))
-    spans = marks.select(mark(F.col("hi")), F.col("__block").alias("first"), last.alias("last")).unionByName(
-        marks.where("nth = 1 and __block > 0").select(
-            mark(F.lit(None).cast("long")), F.lit(0).cast("long").alias("first"), (F.col("__block") - 1).alias("last")
-        )
-    )
-    blocks = blocked.select(F.col("__block").alias("block")).distinct()
+    block = F.col("__block")
+    holds = span(F.col("hi"), block, F.coalesce(F.col("next") - 1, F.lit(plan.blocks + 1)))
+    silent = span(F.lit(None).cast("long"), F.lit(0).cast("long"), block - 1)
+    spans = marks.select(F.inline(F.when(F.col("nth") == 1, F.array(holds, silent)).otherwise(F.array(holds))))
+    blocks = df.sparkSession.range(plan.blocks + 1).withColumnRenamed("id", "block")
     floors = _lowest_by_block(spans, blocks, (plan.blocks + 2).bit_length())
-    joined = (
-        blocked.join(before, [source, "__block"], "left")
-        .join(floors.select(F.col("block").alias("__block"), F.col("floor").alias("__floor")), "__block", "left")
-    ).select(*df.columns, "__block", "__before", "__floor")
+    stands = marks.select(block.alias("block"), F.lit(True).alias("own"), F.col(source).alias("name"), F.col("before").alias("hi")).unionByName(
+        floors.select("block", F.lit(False).alias("own"), "floor.name", "floor.hi")
+    )
     d, names = to_ms(delay), df.columns
     kind = df.schema[source].dataType.simpleString()
 
-    def audit(rows: pa.Table) -> pa.Table:
+    def audit(rows: pa.Table, stands: pa.Table) -> pa.Table:
         rows = rows.sort_by([(order, "ascending")])
-        lows, holders = _hold_back(rows, source, order, time_ms)
+        lows, holders = _hold_back(rows, stands, source, time_ms)
         stamps = pa.array([None if low is None else low - d - 1 for low in lows], pa.int64())
         out = rows.select(names)
         return out.append_column("watermark_ms", stamps).append_column(
@@ -154,7 +153,8 @@ def source_lag_audit(
         )
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
-    return joined.groupBy("__block").applyInArrow(
+    # The rows are dealt out by block once; where the sources stood comes to them beside, not joined to each row.
+    return blocked.groupBy("__block").cogroup(stands.groupBy("block")).applyInArrow(
         audit, ", ".join([*fields, "watermark_ms bigint", f"holding_source {kind}"])
     )
 
