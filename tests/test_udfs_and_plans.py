@@ -5,10 +5,12 @@ import random
 from base64 import b64encode
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import udfs as U
 from tidemark.operators.lateness import lateness_audit
+from tidemark.operators.windows import sliding_window
 from tidemark.plans import readings as rd
 from tidemark.plans import text
 from tidemark.plans import user_functions as uf
@@ -188,3 +190,26 @@ def test_block_plan_partitions_the_big_side(spark):
     for rows_per_block in (500, 10**9):  # one plan for every size
         plan = _plan(lateness_audit(df, "seq", "ts_ms", 0, rows_per_block=rows_per_block))
         assert "__block" in plan and "BroadcastHashJoin" in plan
+
+
+def plain_windows(rows, size, slide):
+    """Sum and number of readings of every key and window by trying all starts near a reading."""
+    out = {}
+    for key, t, v in rows:
+        for start in range((t // slide) * slide, t - size, -slide) if t is not None else ():
+            total, n = out.get((key, start), (0, 0))
+            out[key, start] = total + v, n + 1
+    return out
+
+
+@pytest.mark.parametrize("size, slide", [(10_000, 5_000), (10_000, 3_000), (2_000, 5_000)])
+@pytest.mark.parametrize("step, combined_first", [(40_000, False), (100, True)])
+def test_sliding_windows_combine_rows_before_the_shuffle_only_if_many_share_a_window(spark, size, slide, step, combined_first):
+    rows = [([None, "a", "a", "b"][i % 4], None if i % 50 == 7 else i * step - 20_000, i) for i in range(20_000)] + [("a", 0, 1)] * 2
+    df = spark.createDataFrame(rows, "k string, t long, v long").repartition(3)
+    out = sliding_window(df, "k", "t", {"total": F.sum("v"), "n": F.count("*")}, size, slide, rows_per_task=2_000)
+    got = out.select("k", F.unix_millis("window_start"), "total", "n").collect()
+    assert {(k, start): (total, n) for k, start, total, n in got} == plain_windows(rows, size, slide)
+    assert len(got) == len(plain_windows(rows, size, slide))
+    below_shuffle = _plan(out).split("Initial Plan")[0].split("Exchange", 1)[1]
+    assert slide > size or ("HashAggregate" in below_shuffle) == combined_first

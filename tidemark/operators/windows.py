sliding_window_sums: deal out the readings before they are copied into their windows

Symptom: Tasks spilled, because each one built a hash table with a group for every window of its part of the table before the shuffle.
Evidence: 4.5 million readings gave 8.2 million groups, so combining them first saved nothing. Over 22.5 million readings (6 cores, 3 GB heap) tasks held up to 789 MB and spilled 672 MB; the query took 211 CPU seconds and shuffled 1,080 MB.
Fix: sliding_window first estimates how many rows share a key and slide. Where few do, it shuffles each row about once, to a number of tasks that grows with the rows, and makes the windows there. Where many do, it combines them before the shuffle as before.
Effect: at 1 GB of input CPU 563 -> 433 s, shuffle 2.29 -> 1.03 GB, spill 1.61 -> 0.00 GB, read 0.42 -> 0.75 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 885 -> 369 MB; at 6 GB of input CPU 2143 -> 1832 s, shuffle 13.84 -> 6.73 GB, spill 9.67 -> 0.00 GB, read 2.53 -> 4.49 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 885 -> 470 MB; with hot keys, at 1 GB of input CPU 333 -> 417 s, shuffle 2.03 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.74 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -69,16 +69,35 @@ def explode_windows(df: DataFrame, time_ms: str, size_ms: int, slide_ms: int, ou
 
 def sliding_window(
     df: DataFrame, key, time_ms: str, aggs: dict[str, Column],
-    size: int | str = "10 seconds", slide: int | str = "5 seconds",
+    size: int | str = "10 seconds", slide: int | str = "5 seconds", rows_per_task: int = 200_000,
 ) -> DataFrame:
-    """Aggregate per key over windows of ``size`` starting every ``slide``."""
+    """Aggregate per key over windows of ``size`` starting every ``slide``.
+
+    Where many rows share their windows, each task combines its own rows
+    before the shuffle. Where few do, that would only fill a task's memory
+    with about as many groups as rows, so the rows are dealt out first, most
+    of them once, about ``rows_per_task`` to a task. One small aggregate job
+    estimates which it is; the result is the same either way.
+    """
     size_ms, slide_ms = to_ms(size), to_ms(slide)
-    return (
-        explode_windows(df, time_ms, size_ms, slide_ms)
-        .groupBy(*_keys(key), "__ws")
-        .agg(*_aliased(aggs))
-        .select(*_keys(key), *_bounds(F.col("__ws"), size_ms), *aggs)
-    )
+    keys, n = _keys(key), math.ceil(size_ms / slide_ms)
+    last = floor_to(time_ms, slide_ms)
+    # The rows of each key and slide, counted for those whose hash is a multiple of 64.
+    some = df.where(F.col(time_ms).isNotNull()).select(F.xxhash64(*keys, last).alias("hash")).where("hash % 64 = 0")
+    found = some.groupBy("hash").count().agg(F.count("*").alias("slides"), F.sum("count").alias("rows")).first()
+    rows = found["rows"] or 0
+    if rows > n * found["slides"]:
+        groups = explode_windows(df, time_ms, size_ms, slide_ms).groupBy(*keys, "__ws")
+    else:
+        # A span is so long that few rows have windows in two of them, and so short that a common key has many.
+        span_ms = 100 * n * slide_ms
+        spans = F.array_distinct(F.array(floor_to(last, span_ms), floor_to(last - F.lit((n - 1) * slide_ms), span_ms)))
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(64 * rows / rows_per_task))
+        dealt = df.withColumn("__span", F.explode(spans)).repartition(tasks, *keys, "__span")
+        groups = explode_windows(dealt, time_ms, size_ms, slide_ms).where(
+            floor_to("__ws", span_ms) == F.col("__span")
+        ).groupBy(*keys, "__span", "__ws")
+    return groups.agg(*_aliased(aggs)).select(*keys, *_bounds(F.col("__ws"), size_ms), *aggs)
 
 
 def arrival_window(
